@@ -120,6 +120,21 @@ def _inserted(v: ValidationResult, feed: str) -> DataFrame:
     return v.history(feed).where(F.col("_new")).drop("_new", "_last")
 
 
+def sales_keys(v: ValidationResult, dim_c: DataFrame, dim_p: DataFrame) -> DataFrame:
+    """Keys fixed when an order item first enters the sales fact, with the inserting run.
+
+    The customer and product versions are those current after the run that
+    first validated the item."""
+    orders = v.table("orders").select("order_id", "customer_id", "order_date")
+    new = (_inserted(v, "order_items").select("order_item_id", "order_id", "product_id", RUN)
+           .join(orders, "order_id", "inner"))
+    new = version_at(new, "customer_id", RUN, dim_c, "customer_id", ["customer_sk"])
+    new = version_at(new, "product_id", RUN, dim_p, "product_id", ["product_sk"])
+    return new.where(F.col("customer_sk").isNotNull() & F.col("product_sk").isNotNull()).select(
+        "order_item_id", "order_id", "customer_sk", "product_sk", "product_id",
+        F.col("order_date").alias("date_id"), "order_date", RUN)
+
+
 def fact_sales(v: ValidationResult, dim_c: DataFrame, dim_p: DataFrame,
                current: DataFrame | None = None) -> DataFrame:
     """Sales per order item, re-priced at the latest validated product price.
@@ -130,14 +145,7 @@ def fact_sales(v: ValidationResult, dim_c: DataFrame, dim_p: DataFrame,
     and price."""
     items = v.table("order_items").select("order_item_id", "quantity", "product_id")
     prices = v.table("products").select("product_id", "price")
-    orders = v.table("orders").select("order_id", "customer_id", "order_date")
-    new = (_inserted(v, "order_items").select("order_item_id", "order_id", "product_id", RUN)
-           .join(orders, "order_id", "inner"))
-    new = version_at(new, "customer_id", RUN, dim_c, "customer_id", ["customer_sk"])
-    new = version_at(new, "product_id", RUN, dim_p, "product_id", ["product_sk"])
-    keys = new.where(F.col("customer_sk").isNotNull() & F.col("product_sk").isNotNull()).select(
-        "order_item_id", "order_id", "customer_sk", "product_sk",
-        F.col("order_date").alias("date_id"), "order_date")
+    keys = sales_keys(v, dim_c, dim_p).select(*FACT_SALES_COLUMNS[:6])
     if current is not None:
         keys = current.select(*FACT_SALES_COLUMNS[:6]).unionByName(keys)
     priced = (items.join(prices, "product_id", "inner")
@@ -146,12 +154,17 @@ def fact_sales(v: ValidationResult, dim_c: DataFrame, dim_p: DataFrame,
     return keys.join(priced, "order_item_id", "inner").select(*FACT_SALES_COLUMNS)
 
 
+def activity_keys(v: ValidationResult, dim_c: DataFrame) -> DataFrame:
+    """Customer version and inserting run of every validated activity."""
+    new = _inserted(v, "user_activity").select("activity_id", "customer_id", "activity_time", RUN)
+    new = version_at(new, "customer_id", RUN, dim_c, "customer_id", ["customer_sk"])
+    return new.where(F.col("customer_sk").isNotNull()).select("activity_id", "customer_sk", "activity_time", RUN)
+
+
 def fact_customer_activity(v: ValidationResult, dim_c: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Activity linked to the customer version current when it was first loaded."""
     acts = v.table("user_activity").select("activity_id", "activity_type", "activity_time")
-    new = _inserted(v, "user_activity").select("activity_id", "customer_id", RUN)
-    new = version_at(new, "customer_id", RUN, dim_c, "customer_id", ["customer_sk"])
-    keys = new.where(F.col("customer_sk").isNotNull()).select("activity_id", "customer_sk")
+    keys = activity_keys(v, dim_c).select("activity_id", "customer_sk")
     if current is not None:
         keys = current.select("activity_id", "customer_sk").unionByName(keys)
     return keys.join(acts, "activity_id", "inner").select(*FACT_ACTIVITY_COLUMNS)

@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from martflow.feeds import BY_NAME, FEEDS, LOAD_TS, SOURCE_FILE, Feed
 from martflow.functions.columns import run_end, run_start
 from martflow.operators.quality import first_failure, number_copies
+from martflow.session import materialize
 
 RUN = "_run"          # start of the run window (timestamp_ntz)
 ERROR = "_error"      # first failing rule message, NULL for passing rows
@@ -159,7 +160,7 @@ def history(labelled: DataFrame, feed: Feed, state: DataFrame | None = None) ->
 def validate_feed(raw: DataFrame, feed: Feed, avails: dict[str, DataFrame],
                   state: DataFrame | None = None) -> FeedResult:
     labelled = label(raw, feed, avails)
-    hist = history(labelled, feed, state)
+    hist = materialize(history(labelled, feed, state))
     latest = hist.where(F.col("_last")).select(*feed.validated_columns)
     if state is None:
         table = latest

@@ -13,6 +13,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from martflow.plans import curated
+from martflow.plans.snapshots import accumulated_snapshots
+from martflow.session import materialize
 from martflow.plans.validation import ValidationResult, restrict_to_runs, validate_batch
 from martflow.sources.feeds import read_feeds
 
@@ -54,11 +56,11 @@ class Warehouse:
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return curated.dim_customer(self.validated)
+        return materialize(curated.dim_customer(self.validated))
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return curated.dim_product(self.validated)
+        return materialize(curated.dim_product(self.validated))
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -88,5 +90,14 @@ class Warehouse:
     def fact_user_activity(self) -> DataFrame:
         return curated.fact_user_activity_dated(self.validated, self.dim_customer)
 
+    @cached_property
+    def snapshots(self) -> DataFrame:
+        """The daily customer snapshot table accumulated over every run."""
+        return accumulated_snapshots(self.validated, self.dim_customer, self.dim_product)
+
+    def snapshots_of(self, *days: str) -> DataFrame:
+        """Rows of the accumulated snapshot table for the given days only."""
+        return accumulated_snapshots(self.validated, self.dim_customer, self.dim_product, list(days))
+
     def summary(self, as_of: str) -> DataFrame:
         return curated.customer_summary(self.dim_customer, self.fact_sales, self.fact_customer_activity, as_of)

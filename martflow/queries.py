@@ -183,6 +183,33 @@ def product_price_changes(spark: SparkSession, root: str) -> DataFrame:
     return reports.product_price_changes(Warehouse(spark, root, ("products",)).dim_product)
 
 
+def curated_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The customer snapshot table after every run's curated refresh."""
+    return Warehouse(spark, root).snapshots
+
+
+def churn_rate(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    return kpis.churn_rate(Warehouse(spark, root).snapshots_of(as_of), as_of)
+
+
+def churn_rate_trend(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.churn_rate_trend(Warehouse(spark, root).snapshots)
+
+
+def customer_segments(spark: SparkSession, root: str, as_of: str = AS_OF, vip_spend=1000, vip_orders=5,
+                      high_spend=500) -> DataFrame:
+    return kpis.customer_segments(Warehouse(spark, root).snapshots_of(as_of), as_of, vip_spend, vip_orders, high_spend)
+
+
+def segment_migration(spark: SparkSession, root: str, from_date: str = "2024-05-31",
+                      to_date: str = AS_OF) -> DataFrame:
+    return kpis.segment_migration(Warehouse(spark, root).snapshots_of(from_date, to_date), from_date, to_date)
+
+
+def customer_value_tiers(spark: SparkSession, root: str, as_of: str = AS_OF, high=1000, medium=250) -> DataFrame:
+    return kpis.customer_value_tiers(Warehouse(spark, root).snapshots_of(as_of), as_of, high, medium)
+
+
 # ---- KPIs over the sales fact --------------------------------------------------------
 
 def _sales(spark: SparkSession, root: str) -> Warehouse:

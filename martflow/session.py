@@ -20,7 +20,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -81,3 +81,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used between layers: it cuts the lineage, so later plans read a small
+    written table instead of re-deriving it from the raw feeds, and a lost
+    executor costs a re-read rather than a recomputation of everything before."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -68,3 +68,17 @@ def test_fact_activity_and_summary_match_model(case):
                    r["last_order_date"], r["avg_order_value"], r["churn_flag"])
                   for r in model.summary(dt.date(2024, 6, 30)))
     assert got == exp
+
+
+def test_accumulated_snapshots_match_model(case):
+    from martflow.plans.snapshots import accumulated_snapshots
+    model, v, dim_c, dim_p = case
+    cmap = _version_ids(dim_c.collect(), "customer_sk", "customer_id")
+    mc = {x["sk"]: (x["key"], x["from_run"]) for x in model.dim_customer}
+    got = Counter((cmap[r.customer_sk], r.customer_id, r.snapshot_date, r.total_orders, r.total_spent,
+                   r.last_order_date, r.avg_order_value, r.churn_flag)
+                  for r in accumulated_snapshots(v, dim_c, dim_p).collect())
+    exp = Counter((mc[r["customer_sk"]], r["customer_id"], r["snapshot_date"], r["total_orders"], r["total_spent"],
+                   r["last_order_date"], r["avg_order_value"], r["churn_flag"]) for r in model.snapshots.values())
+    assert sum(got.values()) == sum(exp.values())
+    assert got == exp
