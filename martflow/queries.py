@@ -329,6 +329,50 @@ def landed_file_inventory(spark: SparkSession, root: str) -> DataFrame:
     return landing.file_inventory(read_landed_lines(spark, root))
 
 
+
+
+# ---- streaming jobs, run to completion over the current files -------------------------------
+
+def _run_stream(spark: SparkSession, name: str, start, read, source: DataFrame) -> DataFrame:
+    from martflow.session import work_dir
+    base = work_dir(spark, name)
+    out, checkpoint = f"{base}/out", f"{base}/checkpoint"
+    query = start(source, out, checkpoint)
+    query.awaitTermination()
+    return read(spark, out)
+
+
+def activity_type_counts_stream(spark: SparkSession, root: str) -> DataFrame:
+    from martflow.streaming import jobs
+    src = jobs.feed_stream(spark, f"{root}/activity_feed.parquet", BY_NAME["user_activity"])
+    return _run_stream(spark, "activity-type-counts", jobs.activity_type_counts, jobs.read_activity_type_counts, src)
+
+
+def hourly_activity_counts_stream(spark: SparkSession, root: str) -> DataFrame:
+    from martflow.streaming import jobs
+    src = jobs.feed_stream(spark, f"{root}/activity_feed.parquet", BY_NAME["user_activity"])
+    return _run_stream(spark, "hourly-activity", jobs.hourly_activity_counts, jobs.read_hourly_activity_counts, src)
+
+
+def daily_order_revenue_stream(spark: SparkSession, root: str) -> DataFrame:
+    from martflow.streaming import jobs
+    src = jobs.feed_stream(spark, f"{root}/order_feed.parquet", BY_NAME["orders"])
+    return _run_stream(spark, "daily-order-revenue", jobs.daily_order_revenue, jobs.read_daily_order_revenue, src)
+
+
+def activity_stream_dedupe(spark: SparkSession, root: str) -> DataFrame:
+    from martflow.streaming import jobs
+    src = jobs.feed_stream(spark, f"{root}/activity_feed.parquet", BY_NAME["user_activity"])
+    return _run_stream(spark, "activity-dedupe", jobs.activity_dedupe, jobs.read_activity_dedupe, src)
+
+
+def landing_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    from martflow.streaming import jobs
+    schema = "file_path string, landed_at timestamp_ntz, line_number bigint, line string"
+    src = jobs.table_stream(spark, f"{root}/landed_lines.parquet", schema)
+    return _run_stream(spark, "landing-ingest", jobs.landing_ingest, jobs.read_landing_report, src)
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in (
     "DataFrame", "SparkSession", "F", "BY_NAME", "Warehouse", "analytics", "anomalies", "curated", "kpis",
-    "landing", "mask_initial", "read_feeds", "read_landed_lines", "reports", "validate_batch", "annotations")]
+    "landing", "mask_initial", "read_feeds", "read_landed_lines", "reports", "validate_batch", "annotations", "jobs")]
