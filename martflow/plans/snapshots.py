@@ -34,11 +34,7 @@ from martflow.plans.validation import RUN, ValidationResult
 
 def run_starts(v: ValidationResult) -> DataFrame:
     """Every run that had rows in any feed."""
-    out = None
-    for fr in v.feeds.values():
-        runs = fr.labelled.select(RUN).distinct()
-        out = runs if out is None else out.unionByName(runs)
-    return out.distinct()
+    return v.runs()
 
 
 def _runs_by_day(v: ValidationResult) -> DataFrame:

@@ -72,6 +72,17 @@ class FeedResult:
 @dataclass
 class ValidationResult:
     feeds: dict[str, FeedResult]
+    stored_runs: DataFrame | None = None   # runs of all batches, when the history comes from storage
+
+    def runs(self) -> DataFrame:
+        """Every run that had rows in any feed."""
+        if self.stored_runs is not None:
+            return self.stored_runs
+        out = None
+        for fr in self.feeds.values():
+            runs = fr.labelled.select(RUN).distinct()
+            out = runs if out is None else out.unionByName(runs)
+        return out.distinct()
 
     def table(self, name: str) -> DataFrame:
         return self.feeds[name].table

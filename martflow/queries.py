@@ -373,6 +373,18 @@ def landing_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     return _run_stream(spark, "landing-ingest", jobs.landing_ingest, jobs.read_landing_report, src)
 
 
+
+
+def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Run the scheduled refresh over every landed raw row and report the rows of each written table."""
+    from martflow.session import work_dir
+    from martflow.streaming import refresh
+    base = work_dir(spark, "refresh")
+    paths = {f.name: f"{root}/{f.table}.parquet" for f in BY_NAME.values()}
+    refresh.start_refresh(spark, paths, f"{base}/tables", f"{base}/checkpoint").awaitTermination()
+    return refresh.table_counts(spark, f"{base}/tables")
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in (
     "DataFrame", "SparkSession", "F", "BY_NAME", "Warehouse", "analytics", "anomalies", "curated", "kpis",
     "landing", "mask_initial", "read_feeds", "read_landed_lines", "reports", "validate_batch", "annotations", "jobs")]

@@ -87,6 +87,7 @@ class Replay:
         self.fact_activity = {}
         self.snapshots = {}         # (sk, day) -> row
         self.next_sk = 1
+        self.hits = []              # (rule, key, desc, detected_at) of every run's anomaly scan
 
     def run(self, run: dt.datetime, rows_by_feed: dict[str, list[dict]], curated: bool = True):
         for feed in ORDER:
@@ -127,6 +128,47 @@ class Replay:
             self.report.append((run, feed, len(rows), rejected, len(winners), inserted))
         if curated:
             self.curate(run)
+            self.hits.extend((r, k, d, run + dt.timedelta(minutes=5)) for r, k, d in self.scan(run.date()))
+
+    def scan(self, as_of: dt.date, days: int = 30) -> list[tuple]:
+        """The six anomaly rules on the current validated tables."""
+        orders = self.valid["orders"]
+        hits = []
+        by_day = defaultdict(Decimal)
+        by_cust = defaultdict(Decimal)
+        for o in orders.values():
+            by_day[o["order_date"]] += o["total_amount"]
+            by_cust[o["customer_id"]] += o["total_amount"]
+        for per, rule, text, factor, fmt in ((by_day, "SALES_SPIKE", "High daily sales: ", 2, str),
+                                             (by_cust, "HIGH_SPENDER", "Customer spent unusually high: ", 3, str)):
+            if per:
+                total, n = sum(per.values()), len(per)
+                for k, v in per.items():
+                    if v * n > factor * total:
+                        key = k.isoformat() if isinstance(k, dt.date) else k
+                        hits.append((rule, key, text + fmt(v)))
+        since = as_of - dt.timedelta(days=days)
+        recent_customers = {o["customer_id"] for o in orders.values() if o["order_date"] >= since}
+        for c in self.valid["customers"]:
+            if c not in recent_customers:
+                hits.append(("INACTIVE_CUSTOMER", c, "No activity in last 30 days"))
+        if orders:
+            total, n = sum(o["total_amount"] for o in orders.values()), len(orders)
+            for k, o in orders.items():
+                if o["total_amount"] * n > 3 * total:
+                    hits.append(("ORDER_OUTLIER", k, "High order value: " + str(o["total_amount"])))
+        recent_orders = {k for k, o in orders.items() if o["order_date"] >= since}
+        sold = {i["product_id"] for i in self.valid["order_items"].values() if i["order_id"] in recent_orders}
+        for p in self.valid["products"]:
+            if p not in sold:
+                hits.append(("PRODUCT_NO_SALES", p, "No sales in last 30 days"))
+        counts = defaultdict(int)
+        for a in self.valid["user_activity"].values():
+            counts[a["customer_id"]] += 1
+        for c, n in counts.items():
+            if n < 2:
+                hits.append(("LOW_ACTIVITY", c, "Very low activity count"))
+        return hits
 
     # ---- curated layer -------------------------------------------------------------
     def _scd2(self, dim, feed, tracked, copy):
