@@ -331,6 +331,142 @@ SELECT CAST(run + INTERVAL 5 MINUTE AS DATE) AS reject_day, source_table, err AS
 FROM rej GROUP BY ALL
 """)
 
+SALES_CTES = """
+, sales AS (
+  SELECT i.order_item_id, o.order_id, o.customer_id, i.product_id, o.order_date AS date_id, o.order_date,
+         i.quantity, CAST(i.quantity * p.price AS DECIMAL(12,2)) AS total_amount
+  FROM valid_order_items i JOIN valid_orders o USING (order_id) JOIN valid_products p USING (product_id)),
+cal AS (
+  SELECT d::DATE AS date_id, year(d) AS year, quarter(d) AS quarter, month(d) AS month,
+         strftime(d, '%a') AS day_name, dayofweek(d) IN (0, 6) AS is_weekend
+  FROM range(DATE '2020-01-01', DATE '2020-01-01' + INTERVAL 3650 DAY, INTERVAL 1 DAY) t(d)),
+cver AS (
+  SELECT customer_id, run, name, city FROM (
+    SELECT customer_id, run, name, upper(city) AS city,
+           lag(name) OVER w AS pn, lag(upper(city)) OVER w AS pc, row_number() OVER w AS rn
+    FROM c_hist WINDOW w AS (PARTITION BY customer_id ORDER BY run))
+  WHERE rn = 1 OR pn IS DISTINCT FROM name OR pc IS DISTINCT FROM city),
+pst AS (
+  SELECT f.product_id, h.run, f.product_name, upper(h.category) AS category, h.price
+  FROM p_hist h JOIN p_hist f ON f.product_id = h.product_id AND f.k = 1),
+pver AS (
+  SELECT product_id, run, product_name, category, price FROM (
+    SELECT *, lag(category) OVER w AS pcat, lag(price) OVER w AS pp, row_number() OVER w AS rn
+    FROM pst WINDOW w AS (PARTITION BY product_id ORDER BY run))
+  WHERE rn = 1 OR pcat IS DISTINCT FROM category OR pp IS DISTINCT FROM price),
+ins AS (SELECT order_item_id, run AS ins_run FROM i_hist WHERE k = 1),
+sales_v AS (
+  SELECT s.*, c.city, pv.category FROM sales s JOIN ins USING (order_item_id)
+  JOIN (SELECT s2.order_item_id, c.city, row_number() OVER (PARTITION BY s2.order_item_id ORDER BY c.run DESC) AS r
+        FROM sales s2 JOIN ins i2 USING (order_item_id) JOIN cver c
+          ON c.customer_id = s2.customer_id AND c.run <= i2.ins_run) c
+    ON c.order_item_id = s.order_item_id AND c.r = 1
+  JOIN (SELECT s3.order_item_id, p.category, row_number() OVER (PARTITION BY s3.order_item_id ORDER BY p.run DESC) AS r
+        FROM sales s3 JOIN ins i3 USING (order_item_id) JOIN pver p
+          ON p.product_id = s3.product_id AND p.run <= i3.ins_run) pv
+    ON pv.order_item_id = s.order_item_id AND pv.r = 1)
+"""
+
+
+def _sales(body: str) -> str:
+    return _with(SALES_CTES + body)
+
+
+WEEKDAY_WEEKEND_REVENUE = _sales("""
+, per_day AS (SELECT date_id, sum(total_amount) AS rev FROM sales GROUP BY date_id),
+agg AS (SELECT day_name, is_weekend, sum(rev) AS revenue, count(*) AS selling_days
+        FROM per_day JOIN cal USING (date_id) GROUP BY ALL)
+SELECT day_name, is_weekend, CAST(revenue AS DECIMAL(22,2)) AS revenue, selling_days,
+       CAST(((2 * CAST(revenue * 100 AS BIGINT) + selling_days) // (2 * selling_days)) / 100.0 AS DECIMAL(22,2))
+         AS avg_daily_revenue
+FROM agg
+""")
+
+REVENUE_CALENDAR_ROLLUP = _sales("""
+SELECT year, quarter, month,
+       CASE grouping(year, quarter, month) WHEN 0 THEN 'month' WHEN 1 THEN 'quarter' WHEN 3 THEN 'year'
+            ELSE 'total' END AS level,
+       CAST(sum(total_amount) AS DECIMAL(22,2)) AS revenue, count(DISTINCT order_id) AS orders
+FROM sales JOIN cal USING (date_id) GROUP BY ROLLUP (year, quarter, month)
+""")
+
+CITY_REVENUE = _sales("""
+SELECT city, CAST(sum(total_amount) AS DECIMAL(22,2)) AS revenue, count(DISTINCT customer_id) AS buyers,
+       count(DISTINCT order_id) AS orders
+FROM sales_v GROUP BY city
+""")
+
+CATEGORY_AOV = _sales("""
+, a AS (SELECT category, CAST(sum(total_amount) AS DECIMAL(22,2)) AS total_revenue,
+               count(DISTINCT order_id) AS total_unique_orders FROM sales_v GROUP BY category)
+SELECT category, total_revenue, total_unique_orders,
+       CAST(((2 * CAST(total_revenue * 100 AS BIGINT) + total_unique_orders) // (2 * total_unique_orders)) / 100.0
+            AS DECIMAL(16,2)) AS category_aov
+FROM a ORDER BY category_aov DESC
+""")
+
+DAILY_CATEGORY_REVENUE = _sales("""
+SELECT order_date, category, CAST(sum(total_amount) AS DECIMAL(22,2)) AS revenue, sum(quantity) AS units,
+       count(DISTINCT order_id) AS orders
+FROM sales_v GROUP BY order_date, category
+""")
+
+POPULAR_CATEGORIES = _sales("""
+, a AS (SELECT category, sum(quantity) AS units_sold, CAST(sum(total_amount) AS DECIMAL(22,2)) AS revenue
+        FROM sales_v GROUP BY category)
+SELECT category, units_sold, revenue, CAST(rank() OVER (ORDER BY units_sold DESC) AS INTEGER) AS category_rank FROM a
+""")
+
+CUSTOMER_CHANGE_LOG = _sales("""
+, v2 AS (SELECT *, lag(name) OVER w AS old_name, lag(city) OVER w AS old_city, row_number() OVER w AS k
+         FROM cver WINDOW w AS (PARTITION BY customer_id ORDER BY run))
+SELECT customer_id, CAST(run AS DATE) AS change_date, old_name, name AS new_name, old_city, city AS new_city,
+       old_name IS DISTINCT FROM name AS name_changed, old_city IS DISTINCT FROM city AS city_changed
+FROM v2 WHERE k > 1
+""")
+
+PRODUCT_PRICE_CHANGES = _sales("""
+, v2 AS (SELECT *, lag(price) OVER w AS old_price, lag(category) OVER w AS old_category, row_number() OVER w AS k
+         FROM pver WINDOW w AS (PARTITION BY product_id ORDER BY run)),
+d AS (SELECT *, CAST((price - old_price) * 100 AS BIGINT) AS dc, CAST(old_price * 100 AS BIGINT) AS oc
+      FROM v2 WHERE k > 1)
+SELECT product_id, CAST(run AS DATE) AS change_date, old_price, price AS new_price, old_category,
+       category AS new_category, sign(dc) * ((2 * abs(dc) * 10000 + oc) // (2 * oc)) / 100.0 AS pct_change
+FROM d
+""")
+
+CART_TO_ORDER_CONVERSION = _with("""
+, carts AS (SELECT customer_id, CAST(activity_time AS DATE) AS d FROM valid_user_activity
+            WHERE lower(trim(activity_type, ' ')) = 'add_to_cart'),
+conv AS (SELECT c.d, EXISTS (SELECT 1 FROM valid_orders o WHERE o.customer_id = c.customer_id
+                             AND o.order_date BETWEEN c.d AND c.d + 7) AS ok FROM carts c)
+SELECT date_trunc('month', d)::DATE AS event_month, count(*) AS cart_events, count_if(ok) AS converted_events,
+       ((count_if(ok) * 20000 + count(*)) // (2 * count(*))) / 100.0 AS conversion_pct
+FROM conv GROUP BY 1
+""")
+
+RFM_SCORES = _with("""
+, per AS (SELECT customer_id, CAST(DATE '2024-06-30' - max(order_date) AS INTEGER) AS recency_days,
+                 count(*) AS frequency, CAST(sum(total_amount) AS DECIMAL(22,2)) AS monetary
+          FROM valid_orders WHERE order_date <= DATE '2024-06-30' GROUP BY customer_id),
+r AS (SELECT *, rank() OVER (ORDER BY recency_days DESC) - 1 AS br, rank() OVER (ORDER BY frequency) - 1 AS bf,
+             rank() OVER (ORDER BY monetary) - 1 AS bm, count(*) OVER () AS n FROM per)
+SELECT customer_id, recency_days, frequency, monetary, CAST(1 + (5 * br) // n AS INTEGER) AS r_score,
+       CAST(1 + (5 * bf) // n AS INTEGER) AS f_score, CAST(1 + (5 * bm) // n AS INTEGER) AS m_score
+FROM r
+""")
+
+ACTIVITY_SESSIONS = _with("""
+, ev AS (SELECT customer_id, activity_time AS t, lower(trim(activity_type, ' ')) AS ty FROM valid_user_activity),
+g AS (SELECT *, CASE WHEN lag(t) OVER w IS NULL OR epoch_us(t) - epoch_us(lag(t) OVER w) > 1800000000
+                     THEN 1 ELSE 0 END AS s
+      FROM ev WINDOW w AS (PARTITION BY customer_id ORDER BY t)),
+k AS (SELECT *, sum(s) OVER (PARTITION BY customer_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT customer_id, min(t) AS session_start, max(t) AS session_end, count(*) AS events,
+       count(DISTINCT ty) AS distinct_types
+FROM k GROUP BY customer_id, sid
+""")
+
 # Job name -> reference SQL.
 BY_JOB = {
     "validate_customers": VALIDATED_CUSTOMERS,
@@ -358,4 +494,15 @@ BY_JOB = {
     "repeated_key_report": REPEATED_KEY_REPORT,
     "activity_load_latency": ACTIVITY_LOAD_LATENCY,
     "landed_file_inventory": LANDED_FILE_INVENTORY,
+    "weekday_weekend_revenue": WEEKDAY_WEEKEND_REVENUE,
+    "revenue_calendar_rollup": REVENUE_CALENDAR_ROLLUP,
+    "city_revenue": CITY_REVENUE,
+    "category_aov": CATEGORY_AOV,
+    "daily_category_revenue": DAILY_CATEGORY_REVENUE,
+    "popular_categories": POPULAR_CATEGORIES,
+    "customer_change_log": CUSTOMER_CHANGE_LOG,
+    "product_price_changes": PRODUCT_PRICE_CHANGES,
+    "cart_to_order_conversion": CART_TO_ORDER_CONVERSION,
+    "rfm_scores": RFM_SCORES,
+    "activity_sessions": ACTIVITY_SESSIONS,
 }
