@@ -88,6 +88,10 @@ class Replay:
         self.snapshots = {}         # (sk, day) -> row
         self.next_sk = 1
         self.hits = []              # (rule, key, desc, detected_at) of every run's anomaly scan
+        self.type1 = {}             # product_id -> (sk, row)
+        self.fact_orders = {}
+        self.fact_items = {}
+        self.fact_dated_activity = {}
 
     def run(self, run: dt.datetime, rows_by_feed: dict[str, list[dict]], curated: bool = True):
         for feed in ORDER:
@@ -223,6 +227,26 @@ class Replay:
                                                   activity_time=act["activity_time"])
         for row in self.summary(self.as_of):
             self.snapshots[(row["customer_sk"], row["snapshot_date"])] = row
+        for pid, row in self.valid["products"].items():
+            sk = self.type1[pid][0] if pid in self.type1 else ("t1", pid)
+            self.type1[pid] = (sk, dict(row))
+        for oid, o in orders.items():
+            if oid not in self.fact_orders and o["customer_id"] in cur_c:
+                self.fact_orders[oid] = dict(order_id=oid, customer_sk=cur_c[o["customer_id"]],
+                                             order_date=o["order_date"], total_amount=o["total_amount"],
+                                             order_day=o["order_date"])
+        for iid, item in self.valid["order_items"].items():
+            if iid not in self.fact_items and item["product_id"] in self.type1:
+                price = self.type1[item["product_id"]][1]["price"]
+                self.fact_items[iid] = dict(order_item_id=iid, order_id=item["order_id"],
+                                            product_id=item["product_id"], quantity=item["quantity"],
+                                            item_total=(Decimal(item["quantity"]) * price).quantize(Decimal("0.01")))
+        for aid, act in self.valid["user_activity"].items():
+            if aid not in self.fact_dated_activity and act["customer_id"] in cur_c:
+                self.fact_dated_activity[aid] = dict(activity_id=aid, customer_sk=cur_c[act["customer_id"]],
+                                                     activity_type=act["activity_type"],
+                                                     activity_time=act["activity_time"],
+                                                     activity_date=act["activity_time"].date())
 
     def summary(self, as_of: dt.date) -> list[dict]:
         orders = defaultdict(set)
