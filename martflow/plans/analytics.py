@@ -103,18 +103,19 @@ def cart_to_order_conversion(activity: DataFrame, orders: DataFrame, days: int =
                       pct(F.col("converted_events"), F.col("cart_events")).alias("conversion_pct"))
 
 
-def activity_sessions(activity: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def activity_sessions(activity: DataFrame, gap_minutes: int = 30, chunk_minutes: int = 10) -> DataFrame:
     """Sessions: runs of a customer's events with no gap over ``gap_minutes``.
 
-    Events are sessionized inside (customer, hour) chunks, so a hot customer is
-    spread over all its hours. Each chunk is then summarised by its first and
-    last event, and a per-customer window over those chunk rows (at most one
-    per hour) decides which chunk-local sessions continue the previous chunk's
-    last session."""
+    Events are sessionized inside (customer, time chunk) partitions, so a hot
+    customer is spread over all its chunks. Each chunk is then summarised by
+    its first and last event, and a per-customer window over those chunk rows
+    (at most one per chunk of the timeline) decides which chunk-local sessions
+    continue the previous chunk's last session. The chunk length only changes
+    how the work is split, never the result."""
     gap = gap_minutes * 60 * 1_000_000
     ev = activity.select("customer_id", F.unix_micros(F.col("activity_time").cast("timestamp")).alias("_t"),
                          normalized_type("activity_type").alias("_type"))
-    ev = ev.withColumn("_chunk", F.floor(F.col("_t") / F.lit(3600 * 1_000_000)))
+    ev = ev.withColumn("_chunk", F.floor(F.col("_t") / F.lit(chunk_minutes * 60 * 1_000_000)))
     in_chunk = Window.partitionBy("customer_id", "_chunk").orderBy("_t")
     ev = ev.withColumn("_starts", F.coalesce(F.col("_t") - F.lag("_t").over(in_chunk) > gap, F.lit(True)))
     ev = ev.withColumn("_local", F.sum(F.col("_starts").cast("int")).over(

@@ -43,3 +43,15 @@ def test_job_matches_reference_sql(spark, job, folder):
     got = [tuple(_norm(v) for v in r) for r in getattr(Q, job)(spark, root).collect()]
     expected = duck_rows(root, reference_sql()[job])
     assert Counter(got) == Counter(expected)
+
+
+@pytest.mark.parametrize("chunk", [1, 7, 60, 100000])
+def test_sessions_do_not_depend_on_chunk_length(spark, small_dir, chunk):
+    from martflow.plans.analytics import activity_sessions
+    from martflow.plans.validation import validate_batch
+    from martflow.sources.feeds import read_feeds
+    acts = validate_batch(read_feeds(spark, small_dir, ("customers", "user_activity"))).table("user_activity")
+    root = small_dir
+    expected = Counter(tuple(_norm(v) for v in r) for r in duck_rows(root, reference_sql()["activity_sessions"]))
+    got = Counter(tuple(_norm(v) for v in r) for r in activity_sessions(acts, 30, chunk).collect())
+    assert got == expected
