@@ -52,6 +52,6 @@ def test_sessions_do_not_depend_on_chunk_length(spark, small_dir, chunk):
     from martflow.sources.feeds import read_feeds
     acts = validate_batch(read_feeds(spark, small_dir, ("customers", "user_activity"))).table("user_activity")
     root = small_dir
-    expected = Counter(tuple(_norm(v) for v in r) for r in duck_rows(root, reference_sql()["activity_sessions"]))
+    expected = Counter(duck_rows(root, reference_sql()["activity_sessions"]))
     got = Counter(tuple(_norm(v) for v in r) for r in activity_sessions(acts, 30, chunk).collect())
     assert got == expected
