@@ -1,9 +1,12 @@
-"""All layers derived from one folder of raw feed tables, built lazily.
+"""All layers derived from one folder of raw feed tables.
 
 ``Warehouse(spark, root)`` replays every run found in the raw tables under
-``root`` through the validated and curated layers. Each property is a lazy
-DataFrame; nothing runs until an action is called, so a query that needs only
-validated orders reads only the customer and order feeds.
+``root`` through the validated and curated layers. Each layer is built on
+first use and written to the shared checkpoint folder, and later jobs read
+the written tables, the way reports read a stored warehouse instead of
+re-running the pipeline. :meth:`Warehouse.open` returns one warehouse per
+session and folder, rebuilt whenever the raw files change (their count, size
+or modification time).
 """
 
 from __future__ import annotations
@@ -28,7 +31,22 @@ NEEDS = {
 }
 
 
+_OPEN: dict[tuple, "Warehouse"] = {}
+
+
 class Warehouse:
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, cutoff: str | None = None) -> "Warehouse":
+        """The session's warehouse for ``root``, shared by all jobs while the raw files are unchanged."""
+        from martflow.feeds import FEEDS
+        from martflow.sources import fs
+        from martflow.sources.feeds import table_path
+        print_key = tuple(fs.signature(spark, table_path(root, f.table)) for f in FEEDS)
+        key = (id(spark), spark.sparkContext.applicationId, root, cutoff, print_key)
+        if key not in _OPEN:
+            _OPEN[key] = cls(spark, root, None, cutoff)
+        return _OPEN[key]
+
     def __init__(self, spark: SparkSession, root: str, feeds: tuple[str, ...] | None = None,
                  cutoff: str | None = None):
         self.spark = spark
@@ -38,9 +56,11 @@ class Warehouse:
 
     @classmethod
     def for_tables(cls, spark: SparkSession, root: str, *tables: str) -> "Warehouse":
-        """A warehouse reading only the feeds the given validated tables need."""
-        needed = sorted({f for t in tables for f in NEEDS[t]})
-        return cls(spark, root, tuple(needed))
+        """The shared warehouse of ``root``; ``tables`` names the validated tables the caller reads."""
+        unknown = [t for t in tables if t not in NEEDS]
+        if unknown:
+            raise ValueError(f"unknown validated tables {unknown}")
+        return cls.open(spark, root)
 
     @cached_property
     def raw(self) -> dict[str, DataFrame]:
@@ -68,11 +88,11 @@ class Warehouse:
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return curated.fact_sales(self.validated, self.dim_customer, self.dim_product)
+        return materialize(curated.fact_sales(self.validated, self.dim_customer, self.dim_product))
 
     @cached_property
     def fact_customer_activity(self) -> DataFrame:
-        return curated.fact_customer_activity(self.validated, self.dim_customer)
+        return materialize(curated.fact_customer_activity(self.validated, self.dim_customer))
 
     @cached_property
     def dim_product_type1(self) -> DataFrame:
@@ -93,11 +113,12 @@ class Warehouse:
     @cached_property
     def snapshots(self) -> DataFrame:
         """The daily customer snapshot table accumulated over every run."""
-        return accumulated_snapshots(self.validated, self.dim_customer, self.dim_product)
+        return materialize(accumulated_snapshots(self.validated, self.dim_customer, self.dim_product))
 
     def snapshots_of(self, *days: str) -> DataFrame:
-        """Rows of the accumulated snapshot table for the given days only."""
-        return accumulated_snapshots(self.validated, self.dim_customer, self.dim_product, list(days))
+        """Rows of the accumulated snapshot table for the given days (a pushed-down filter)."""
+        from pyspark.sql import functions as F
+        return self.snapshots.where(F.col("snapshot_date").isin([F.lit(d).cast("date") for d in days]))
 
     def summary(self, as_of: str) -> DataFrame:
         return curated.customer_summary(self.dim_customer, self.fact_sales, self.fact_customer_activity, as_of)

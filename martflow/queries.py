@@ -52,20 +52,20 @@ def validated_customers_as_of_run(spark: SparkSession, root: str, cutoff: str =
 
 def dq_exception_log(spark: SparkSession, root: str) -> DataFrame:
     """One log row per rejected raw row of the five feeds."""
-    return Warehouse(spark, root).validated.rejects()
+    return Warehouse.open(spark, root).validated.rejects()
 
 
 def data_quality_run(spark: SparkSession, root: str) -> DataFrame:
     """Per run and feed: rows read and rejected, keys merged and inserted."""
-    return Warehouse(spark, root).validated.run_report()
+    return Warehouse.open(spark, root).validated.run_report()
 
 
 def dq_reject_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.dq_reject_summary(Warehouse(spark, root).validated.rejects())
+    return reports.dq_reject_summary(Warehouse.open(spark, root).validated.rejects())
 
 
 def late_parent_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return reports.late_parent_rejects(Warehouse(spark, root).validated)
+    return reports.late_parent_rejects(Warehouse.open(spark, root).validated)
 
 
 def order_amount_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -118,7 +118,7 @@ def low_activity_customers(spark: SparkSession, root: str, min_events: int = 2)
 
 
 def anomaly_scan(spark: SparkSession, root: str, as_of: str = AS_OF, run_ts: str = RUN_TS) -> DataFrame:
-    wh = Warehouse(spark, root)
+    wh = Warehouse.open(spark, root)
     tables = {n: wh.table(n) for n in BY_NAME}
     return anomalies.anomaly_scan(tables, as_of, run_ts)
 
@@ -126,16 +126,16 @@ def anomaly_scan(spark: SparkSession, root: str, as_of: str = AS_OF, run_ts: str
 # ---- curated layer -----------------------------------------------------------------
 
 def dim_customer_history(spark: SparkSession, root: str) -> DataFrame:
-    return _public(Warehouse(spark, root, ("customers",)).dim_customer, curated.DIM_CUSTOMER_COLUMNS)
+    return _public(Warehouse.open(spark, root).dim_customer, curated.DIM_CUSTOMER_COLUMNS)
 
 
 def dim_product_history(spark: SparkSession, root: str) -> DataFrame:
-    return _public(Warehouse(spark, root, ("products",)).dim_product, curated.DIM_PRODUCT_COLUMNS)
+    return _public(Warehouse.open(spark, root).dim_product, curated.DIM_PRODUCT_COLUMNS)
 
 
 def masked_customer_dimension(spark: SparkSession, root: str, role: str = "ANALYST") -> DataFrame:
     """The customer dimension as a non-admin reader sees it: names masked to their first character."""
-    dim = _public(Warehouse(spark, root, ("customers",)).dim_customer, curated.DIM_CUSTOMER_COLUMNS)
+    dim = _public(Warehouse.open(spark, root).dim_customer, curated.DIM_CUSTOMER_COLUMNS)
     if role.upper() == "ADMIN":
         return dim
     return dim.withColumn("name", mask_initial("name"))
@@ -151,11 +151,11 @@ def fact_customer_activity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_daily_summary(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
-    return _public(Warehouse(spark, root).summary(as_of), curated.SUMMARY_COLUMNS)
+    return _public(Warehouse.open(spark, root).summary(as_of), curated.SUMMARY_COLUMNS)
 
 
 def dim_product_type1(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root, ("products",)).dim_product_type1
+    return Warehouse.open(spark, root).dim_product_type1
 
 
 def fact_orders_insert_only(spark: SparkSession, root: str) -> DataFrame:
@@ -171,43 +171,51 @@ def fact_user_activity_dated(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_360(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
-    wh = Warehouse(spark, root, ("customers", "orders", "user_activity"))
+    wh = Warehouse.open(spark, root)
     return curated.customer_360(wh.dim_customer, wh.fact_orders, wh.fact_user_activity, as_of)
 
 
 def customer_change_log(spark: SparkSession, root: str) -> DataFrame:
-    return reports.customer_change_log(Warehouse(spark, root, ("customers",)).dim_customer)
+    return reports.customer_change_log(Warehouse.open(spark, root).dim_customer)
 
 
 def product_price_changes(spark: SparkSession, root: str) -> DataFrame:
-    return reports.product_price_changes(Warehouse(spark, root, ("products",)).dim_product)
+    return reports.product_price_changes(Warehouse.open(spark, root).dim_product)
+
+
+def build_layers(spark: SparkSession, root: str) -> "Warehouse":
+    """Build and store every layer of ``root`` (validated, dimensions, facts, snapshots) now."""
+    wh = Warehouse.open(spark, root)
+    for layer in ("dim_customer", "dim_product", "fact_sales", "fact_customer_activity", "snapshots"):
+        getattr(wh, layer)
+    return wh
 
 
 def curated_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The customer snapshot table after every run's curated refresh."""
-    return Warehouse(spark, root).snapshots
+    return Warehouse.open(spark, root).snapshots
 
 
 def churn_rate(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
-    return kpis.churn_rate(Warehouse(spark, root).snapshots_of(as_of), as_of)
+    return kpis.churn_rate(Warehouse.open(spark, root).snapshots_of(as_of), as_of)
 
 
 def churn_rate_trend(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.churn_rate_trend(Warehouse(spark, root).snapshots)
+    return kpis.churn_rate_trend(Warehouse.open(spark, root).snapshots)
 
 
 def customer_segments(spark: SparkSession, root: str, as_of: str = AS_OF, vip_spend=1000, vip_orders=5,
                       high_spend=500) -> DataFrame:
-    return kpis.customer_segments(Warehouse(spark, root).snapshots_of(as_of), as_of, vip_spend, vip_orders, high_spend)
+    return kpis.customer_segments(Warehouse.open(spark, root).snapshots_of(as_of), as_of, vip_spend, vip_orders, high_spend)
 
 
 def segment_migration(spark: SparkSession, root: str, from_date: str = "2024-05-31",
                       to_date: str = AS_OF) -> DataFrame:
-    return kpis.segment_migration(Warehouse(spark, root).snapshots_of(from_date, to_date), from_date, to_date)
+    return kpis.segment_migration(Warehouse.open(spark, root).snapshots_of(from_date, to_date), from_date, to_date)
 
 
 def customer_value_tiers(spark: SparkSession, root: str, as_of: str = AS_OF, high=1000, medium=250) -> DataFrame:
-    return kpis.customer_value_tiers(Warehouse(spark, root).snapshots_of(as_of), as_of, high, medium)
+    return kpis.customer_value_tiers(Warehouse.open(spark, root).snapshots_of(as_of), as_of, high, medium)
 
 
 # ---- KPIs over the sales fact --------------------------------------------------------
@@ -282,7 +290,7 @@ def signup_to_first_order(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cart_to_order_conversion(spark: SparkSession, root: str) -> DataFrame:
-    wh = Warehouse(spark, root, ("customers", "orders", "user_activity"))
+    wh = Warehouse.open(spark, root)
     return analytics.cart_to_order_conversion(wh.table("user_activity"), wh.table("orders"))
 
 
@@ -387,4 +395,4 @@ def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in (
     "DataFrame", "SparkSession", "F", "BY_NAME", "Warehouse", "analytics", "anomalies", "curated", "kpis",
-    "landing", "mask_initial", "read_feeds", "read_landed_lines", "reports", "validate_batch", "annotations", "jobs")]
+    "landing", "mask_initial", "build_layers", "read_feeds", "read_landed_lines", "reports", "validate_batch", "annotations", "jobs")]

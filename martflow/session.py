@@ -83,11 +83,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and continue from the written table.
 
     Used between layers: it cuts the lineage, so later plans read a small
-    written table instead of re-deriving it from the raw feeds, and a lost
-    executor costs a re-read rather than a recomputation of everything before."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    columnar table (with column pruning, filter pushdown and real size
+    statistics for join planning) instead of re-deriving it from the raw feeds,
+    and a lost executor costs a re-read rather than a recomputation of
+    everything before. Unlike an RDD checkpoint, the data is computed once."""
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

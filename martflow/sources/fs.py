@@ -33,3 +33,18 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 def parent_and_name(path: str) -> tuple[str, str]:
     head, _, tail = path.rstrip("/").rpartition("/")
     return head, tail
+
+
+def signature(spark: SparkSession, path: str) -> tuple:
+    """(files, bytes, newest modification time) under ``path``: changes whenever its data changes."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return (0, 0, 0)
+    files, size, newest = 0, 0, 0
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        st = it.next()
+        files += 1
+        size += st.getLen()
+        newest = max(newest, st.getModificationTime())
+    return (files, size, newest)
