@@ -108,10 +108,13 @@ class ValidationResult:
 def label(raw: DataFrame, feed: Feed, avails: dict[str, DataFrame]) -> DataFrame:
     """Raw rows with their run and the message of the first failing rule.
 
-    Foreign keys are checked by a left join to the parent's availability
-    (``key, _avail``); a NULL reference is replaced by a per-row hash before the
-    join so that NULLs spread over all partitions instead of piling into one,
-    and the rule still tests the original column for NULL."""
+    A foreign key is checked on the distinct (reference, run) pairs first: a
+    left join of those pairs to the parent's availability (``key, _avail``).
+    A hot reference (one account holding a third of the rows) collapses to
+    one pair per run before that join, and the result is joined back on
+    (reference, run), which spreads the hot account over all its runs. NULL
+    references are replaced by a per-row hash so they spread too; the rule
+    still tests the original column for NULL."""
     df = raw.select(*feed.columns, LOAD_TS, SOURCE_FILE).withColumn(RUN, run_start(LOAD_TS))
     rules: list[tuple[str, Column]] = [(rule[0], feed.rule_failure(rule)) for rule in feed.row_rules]
     markers = []
@@ -122,7 +125,10 @@ def label(raw: DataFrame, feed: Feed, avails: dict[str, DataFrame]) -> DataFrame
                                                 F.col(AVAIL).alias(marker))
         probe = F.coalesce(F.col(fk.column),
                            F.concat(F.lit("\u0000"), F.xxhash64(*feed.columns, LOAD_TS, SOURCE_FILE).cast("string")))
-        df = df.withColumn(join_key, probe).join(parent_avail, join_key, "left").drop(join_key)
+        df = df.withColumn(join_key, probe)
+        pairs = df.select(join_key, RUN).distinct()
+        checked = pairs.join(parent_avail, join_key, "left")
+        df = df.join(checked, [join_key, RUN], "left").drop(join_key)
         rules.append((fk.message, F.col(fk.column).isNull() | F.col(marker).isNull()
                       | (F.col(marker) > F.col(RUN))))
         markers.append(marker)
