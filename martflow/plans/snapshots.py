@@ -43,14 +43,18 @@ def _runs_by_day(v: ValidationResult) -> DataFrame:
             .agg(F.sort_array(F.collect_list(RUN)).alias("_runs")))
 
 
-def snapshot_grid(v: ValidationResult, dim_c: DataFrame, only_days: list[str] | None = None) -> DataFrame:
+def snapshot_grid(v: ValidationResult, dim_c: DataFrame, only_days: list[str] | None = None,
+                  from_day: str | None = None) -> DataFrame:
     """(customer_sk, snapshot_date, _run): each version and day with the last run it was current after.
 
-    ``only_days`` restricts the grid to the given snapshot days, so a report on
-    one day does not fill every other day."""
+    ``only_days`` restricts the grid to the given snapshot days and
+    ``from_day`` to days on or after it, so a report on one day, or a batch
+    that only adds later days, does not fill every other day."""
     days = _runs_by_day(v)
     if only_days is not None:
         days = days.where(F.col("_day").isin([F.lit(d).cast("date") for d in only_days]))
+    if from_day is not None:
+        days = days.where(F.col("_day") >= F.lit(from_day).cast("date"))
     last = _runs_by_day(v).agg(F.max("_day").alias("_last_day"))
     versions = dim_c.select("customer_sk", "customer_id", "signup_date", "_from_run", "_to_run")
     span = versions.crossJoin(F.broadcast(last)).withColumn(
@@ -134,9 +138,13 @@ def _fill(grid: DataFrame, series: DataFrame, values: list[str]) -> DataFrame:
 
 
 def accumulated_snapshots(v: ValidationResult, dim_c: DataFrame, dim_p: DataFrame,
-                          only_days: list[str] | None = None) -> DataFrame:
-    """The snapshot table after all runs, one row per (customer_sk, snapshot_date)."""
-    grid = snapshot_grid(v, dim_c, only_days)
+                          only_days: list[str] | None = None, from_day: str | None = None) -> DataFrame:
+    """The snapshot table after all runs, one row per (customer_sk, snapshot_date).
+
+    Rows of a day are final once the day's last run is done, so an
+    incremental refresh passes ``from_day`` (its first run's day) and keeps
+    the earlier days from the table it wrote before."""
+    grid = snapshot_grid(v, dim_c, only_days, from_day)
     series = version_series(v, dim_c, dim_p)
     filled = _fill(grid, series, ["_orders", "_spent", "_last_order", "_last_act"])
     orders = F.coalesce(F.col("_orders"), F.lit(0)).cast("bigint")
