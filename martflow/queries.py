@@ -269,6 +269,20 @@ def engagement_rate(spark: SparkSession, root: str, as_of: str = AS_OF, days: in
     return kpis.engagement_rate(wh.fact_customer_activity, wh.dim_customer, as_of, days)
 
 
+def publish_kpi_views(spark: SparkSession, root: str, as_of: str = AS_OF) -> list[str]:
+    """Register the KPI jobs of ``root`` as temporary views for SQL readers; returns the view names."""
+    views = {
+        "monthly_revenue_growth": monthly_revenue_growth(spark, root),
+        "churn_rate": churn_rate(spark, root, as_of),
+        "customer_segments": customer_segments(spark, root, as_of),
+        "category_aov": category_aov(spark, root),
+        "engagement_rate": engagement_rate(spark, root, as_of),
+        "masked_customer_dimension": masked_customer_dimension(spark, root),
+    }
+    kpis.publish(spark, views)
+    return sorted(views)
+
+
 # ---- analytics on the validated layer -------------------------------------------------
 
 def signup_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
@@ -395,4 +409,4 @@ def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in (
     "DataFrame", "SparkSession", "F", "BY_NAME", "Warehouse", "analytics", "anomalies", "curated", "kpis",
-    "landing", "mask_initial", "build_layers", "read_feeds", "read_landed_lines", "reports", "validate_batch", "annotations", "jobs")]
+    "landing", "mask_initial", "build_layers", "publish_kpi_views", "read_feeds", "read_landed_lines", "reports", "validate_batch", "annotations", "jobs")]
