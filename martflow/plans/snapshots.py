@@ -123,12 +123,13 @@ def version_series(v: ValidationResult, dim_c: DataFrame, dim_p: DataFrame) -> D
 
 def _fill(grid: DataFrame, series: DataFrame, values: list[str]) -> DataFrame:
     """For each grid row, the latest series values at or before its run (per customer_sk)."""
+    types = {c: series.schema[c].dataType for c in values}
     g = grid.select("customer_sk", "customer_id", "signup_date", "snapshot_date", RUN,
-                    F.lit(True).alias("_is_grid"), *[F.lit(None).alias(c) for c in values])
+                    F.lit(True).alias("_is_grid"), *[F.lit(None).cast(types[c]).alias(c) for c in values])
     s = series.select("customer_sk", F.lit(None).cast("string").alias("customer_id"),
                       F.lit(None).cast("date").alias("signup_date"), F.lit(None).cast("date").alias("snapshot_date"),
                       RUN, F.lit(False).alias("_is_grid"), *values)
-    g = g.select(*[F.col(c).cast(s.schema[c].dataType).alias(c) if c in values else F.col(c) for c in g.columns])
+    # Series rows sort before grid rows of the same run, so a grid row sees its own run's values.
     both = g.unionByName(s)
     upto = (Window.partitionBy("customer_sk").orderBy(RUN, "_is_grid")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))

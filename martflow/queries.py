@@ -8,12 +8,10 @@ runs are 5-minute windows of the load time, thresholds are the rule defaults.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martflow.feeds import BY_NAME
 from martflow.functions.columns import mask_initial
 from martflow.plans import analytics, anomalies, curated, kpis, reports
-from martflow.plans.validation import validate_batch
 from martflow.plans.warehouse import Warehouse
 from martflow.sources import landing
 from martflow.sources.feeds import read_feeds, read_landed_lines
@@ -407,6 +405,77 @@ def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh.table_counts(spark, f"{base}/tables")
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in (
-    "DataFrame", "SparkSession", "F", "BY_NAME", "Warehouse", "analytics", "anomalies", "curated", "kpis",
-    "landing", "mask_initial", "build_layers", "publish_kpi_views", "read_feeds", "read_landed_lines", "reports", "validate_batch", "annotations", "jobs")]
+# Every named job of the engine; each is a function (spark, folder) -> DataFrame.
+JOBS = (
+    "activity_load_latency",
+    "activity_sessions",
+    "activity_stream_dedupe",
+    "activity_type_counts_stream",
+    "anomaly_scan",
+    "approx_daily_active_customers",
+    "approx_order_value_quantiles",
+    "approx_top_products",
+    "cart_to_order_conversion",
+    "category_aov",
+    "churn_rate",
+    "churn_rate_trend",
+    "city_revenue",
+    "curated_refresh",
+    "customer_360",
+    "customer_change_log",
+    "customer_daily_summary",
+    "customer_segments",
+    "customer_value_tiers",
+    "daily_category_revenue",
+    "daily_order_revenue_stream",
+    "data_quality_run",
+    "dim_customer_history",
+    "dim_product_history",
+    "dim_product_type1",
+    "dq_exception_log",
+    "dq_reject_summary",
+    "engagement_rate",
+    "fact_customer_activity",
+    "fact_order_items_first_price",
+    "fact_orders_insert_only",
+    "fact_sales",
+    "fact_user_activity_dated",
+    "high_spender_customers",
+    "hourly_activity_counts_stream",
+    "inactive_customers",
+    "incremental_refresh",
+    "ingest_activity_files",
+    "ingest_customer_files",
+    "ingest_order_files",
+    "ingest_order_item_files",
+    "ingest_product_files",
+    "landed_file_inventory",
+    "landing_stream_ingest",
+    "late_parent_rejects",
+    "low_activity_customers",
+    "malformed_landed_records",
+    "masked_customer_dimension",
+    "monthly_revenue_growth",
+    "order_amount_reconciliation",
+    "order_value_outliers",
+    "popular_categories",
+    "product_price_changes",
+    "products_without_recent_sales",
+    "raw_feed_profile",
+    "repeat_purchase_rate",
+    "repeated_key_report",
+    "revenue_calendar_rollup",
+    "rfm_scores",
+    "sales_spike_days",
+    "segment_migration",
+    "signup_cohort_retention",
+    "signup_to_first_order",
+    "top_customers_by_revenue",
+    "validate_activity",
+    "validate_customers",
+    "validate_order_items",
+    "validate_orders",
+    "validate_products",
+    "validated_customers_as_of_run",
+    "weekday_weekend_revenue",
+)
