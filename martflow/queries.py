@@ -59,14 +59,17 @@ def data_quality_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dq_reject_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected rows and distinct keys per recorded day, feed and message, to watch feed health."""
     return reports.dq_reject_summary(Warehouse.open(spark, root).validated.rejects())
 
 
 def late_parent_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Child rows rejected for a missing parent that was validated in a later run."""
     return reports.late_parent_rejects(Warehouse.open(spark, root).validated)
 
 
 def order_amount_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Each validated order's header amount against its items at current prices."""
     wh = Warehouse.for_tables(spark, root, "order_items")
     return reports.order_amount_reconciliation(wh.table("orders"), wh.table("order_items"), wh.table("products"))
 
@@ -74,48 +77,58 @@ def order_amount_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 # ---- raw feed reports ------------------------------------------------------------
 
 def raw_feed_profile(spark: SparkSession, root: str) -> DataFrame:
+    """NULLs, blanks and distinct values per raw feed column, to watch source quality."""
     return reports.raw_feed_profile(read_feeds(spark, root))
 
 
 def repeated_key_report(spark: SparkSession, root: str) -> DataFrame:
+    """Business keys that arrive more than once, with versions, files and load span."""
     return reports.repeated_key_report(read_feeds(spark, root))
 
 
 def activity_load_latency(spark: SparkSession, root: str) -> DataFrame:
+    """How late activity reaches the platform, per load day."""
     return reports.activity_load_latency(read_feeds(spark, root, ("user_activity",))["user_activity"])
 
 
 # ---- anomalies ---------------------------------------------------------------------
 
 def sales_spike_days(spark: SparkSession, root: str, factor=2) -> DataFrame:
+    """Days whose order revenue exceeds ``factor`` times the mean daily revenue."""
     return anomalies.sales_spike_days(Warehouse.for_tables(spark, root, "orders").table("orders"), factor)
 
 
 def high_spender_customers(spark: SparkSession, root: str, factor=3) -> DataFrame:
+    """Customers whose order total exceeds ``factor`` times the mean customer total."""
     return anomalies.high_spender_customers(Warehouse.for_tables(spark, root, "orders").table("orders"), factor)
 
 
 def inactive_customers(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 30) -> DataFrame:
+    """Validated customers with no order dated in the last ``days`` days (churn risk)."""
     wh = Warehouse.for_tables(spark, root, "orders")
     return anomalies.inactive_customers(wh.table("customers"), wh.table("orders"), as_of, days)
 
 
 def order_value_outliers(spark: SparkSession, root: str, factor=3) -> DataFrame:
+    """Orders whose amount exceeds ``factor`` times the mean order amount."""
     return anomalies.order_value_outliers(Warehouse.for_tables(spark, root, "orders").table("orders"), factor)
 
 
 def products_without_recent_sales(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 30) -> DataFrame:
+    """Validated products in no order dated in the last ``days`` days."""
     wh = Warehouse.for_tables(spark, root, "order_items")
     return anomalies.products_without_recent_sales(wh.table("products"), wh.table("order_items"),
                                                    wh.table("orders"), as_of, days)
 
 
 def low_activity_customers(spark: SparkSession, root: str, min_events: int = 2) -> DataFrame:
+    """Customers with fewer than ``min_events`` activity events over all time."""
     wh = Warehouse.for_tables(spark, root, "user_activity")
     return anomalies.low_activity_customers(wh.table("user_activity"), min_events)
 
 
 def anomaly_scan(spark: SparkSession, root: str, as_of: str = AS_OF, run_ts: str = RUN_TS) -> DataFrame:
+    """All six anomaly rules with default thresholds, stamped with the detection time."""
     wh = Warehouse.open(spark, root)
     tables = {n: wh.table(n) for n in BY_NAME}
     return anomalies.anomaly_scan(tables, as_of, run_ts)
@@ -124,10 +137,12 @@ def anomaly_scan(spark: SparkSession, root: str, as_of: str = AS_OF, run_ts: str
 # ---- curated layer -----------------------------------------------------------------
 
 def dim_customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Type-2 customer dimension: a version per change of name or city."""
     return _public(Warehouse.open(spark, root).dim_customer, curated.DIM_CUSTOMER_COLUMNS)
 
 
 def dim_product_history(spark: SparkSession, root: str) -> DataFrame:
+    """Type-2 product dimension: a version per change of name, category or price."""
     return _public(Warehouse.open(spark, root).dim_product, curated.DIM_PRODUCT_COLUMNS)
 
 
@@ -140,44 +155,54 @@ def masked_customer_dimension(spark: SparkSession, root: str, role: str = "ANALY
 
 
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per order item with the versions current at first load, re-priced at current prices."""
     wh = Warehouse.for_tables(spark, root, "order_items")
     return wh.fact_sales
 
 
 def fact_customer_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Validated activity with the customer version current at first load."""
     return Warehouse.for_tables(spark, root, "user_activity").fact_customer_activity
 
 
 def customer_daily_summary(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Snapshot per current customer version for ``as_of``: orders, spend, churn flag."""
     return _public(Warehouse.open(spark, root).summary(as_of), curated.SUMMARY_COLUMNS)
 
 
 def dim_product_type1(spark: SparkSession, root: str) -> DataFrame:
+    """Product dimension overwritten in place, one stable surrogate key per product."""
     return Warehouse.open(spark, root).dim_product_type1
 
 
 def fact_orders_insert_only(spark: SparkSession, root: str) -> DataFrame:
+    """Order headers inserted once, keeping the amount first validated."""
     return Warehouse.for_tables(spark, root, "orders").fact_orders
 
 
 def fact_order_items_first_price(spark: SparkSession, root: str) -> DataFrame:
+    """Order items inserted once, priced at the product price of their first load."""
     return Warehouse.for_tables(spark, root, "order_items").fact_order_items
 
 
 def fact_user_activity_dated(spark: SparkSession, root: str) -> DataFrame:
+    """Activity inserted once, with its calendar date."""
     return Warehouse.for_tables(spark, root, "user_activity").fact_user_activity
 
 
 def customer_360(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Per current customer: identity, orders, spend, last order, activity count, recency."""
     wh = Warehouse.open(spark, root)
     return curated.customer_360(wh.dim_customer, wh.fact_orders, wh.fact_user_activity, as_of)
 
 
 def customer_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every recorded change of a customer's name or city, from the type-2 history."""
     return reports.customer_change_log(Warehouse.open(spark, root).dim_customer)
 
 
 def product_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Price and category changes of products with the relative price change."""
     return reports.product_price_changes(Warehouse.open(spark, root).dim_product)
 
 
@@ -195,24 +220,30 @@ def curated_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def churn_rate(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Share of churned customers in the snapshot of ``as_of``."""
     return kpis.churn_rate(Warehouse.open(spark, root).snapshots_of(as_of), as_of)
 
 
 def churn_rate_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Churn rate for every snapshot day."""
     return kpis.churn_rate_trend(Warehouse.open(spark, root).snapshots)
 
 
 def customer_segments(spark: SparkSession, root: str, as_of: str = AS_OF, vip_spend=1000, vip_orders=5,
                       high_spend=500) -> DataFrame:
-    return kpis.customer_segments(Warehouse.open(spark, root).snapshots_of(as_of), as_of, vip_spend, vip_orders, high_spend)
+    """Customers, revenue and mean lifetime value per value segment on ``as_of``."""
+    day = Warehouse.open(spark, root).snapshots_of(as_of)
+    return kpis.customer_segments(day, as_of, vip_spend, vip_orders, high_spend)
 
 
 def segment_migration(spark: SparkSession, root: str, from_date: str = "2024-05-31",
                       to_date: str = AS_OF) -> DataFrame:
+    """Customers moving between value segments from ``from_date`` to ``to_date``."""
     return kpis.segment_migration(Warehouse.open(spark, root).snapshots_of(from_date, to_date), from_date, to_date)
 
 
 def customer_value_tiers(spark: SparkSession, root: str, as_of: str = AS_OF, high=1000, medium=250) -> DataFrame:
+    """High, Medium and Low spend tier of every snapshot row on ``as_of``."""
     return kpis.customer_value_tiers(Warehouse.open(spark, root).snapshots_of(as_of), as_of, high, medium)
 
 
@@ -223,46 +254,55 @@ def _sales(spark: SparkSession, root: str) -> Warehouse:
 
 
 def monthly_revenue_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Month-over-month revenue growth from the sales fact, newest month first."""
     wh = _sales(spark, root)
     return kpis.monthly_revenue_growth(wh.fact_sales, wh.dim_date)
 
 
 def category_aov(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, distinct orders and average order value per product category."""
     wh = _sales(spark, root)
     return kpis.category_aov(wh.fact_sales, wh.dim_product)
 
 
 def top_customers_by_revenue(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The ``n`` customers with the highest sales revenue over all their versions."""
     wh = _sales(spark, root)
     return kpis.top_customers_by_revenue(wh.fact_sales, wh.dim_customer, n)
 
 
 def popular_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Product categories ranked by units sold."""
     wh = _sales(spark, root)
     return kpis.popular_categories(wh.fact_sales, wh.dim_product)
 
 
 def daily_category_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue, units and orders per product category."""
     wh = _sales(spark, root)
     return kpis.daily_category_revenue(wh.fact_sales, wh.dim_product)
 
 
 def city_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, buyers and orders per city of the customer version each sale was loaded with."""
     wh = _sales(spark, root)
     return kpis.city_revenue(wh.fact_sales, wh.dim_customer)
 
 
 def revenue_calendar_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue by year, quarter and month with subtotals."""
     wh = _sales(spark, root)
     return kpis.revenue_calendar_rollup(wh.fact_sales, wh.dim_date)
 
 
 def weekday_weekend_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per day of week with the weekend flag and mean per selling day."""
     wh = _sales(spark, root)
     return kpis.weekday_weekend_revenue(wh.fact_sales, wh.dim_date)
 
 
 def engagement_rate(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 30) -> DataFrame:
+    """Share of the current customer base with activity in the last ``days`` days."""
     wh = Warehouse.for_tables(spark, root, "user_activity")
     return kpis.engagement_rate(wh.fact_customer_activity, wh.dim_customer, as_of, days)
 
@@ -284,43 +324,52 @@ def publish_kpi_views(spark: SparkSession, root: str, as_of: str = AS_OF) -> lis
 # ---- analytics on the validated layer -------------------------------------------------
 
 def signup_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each sign-up month cohort ordering k months later."""
     wh = Warehouse.for_tables(spark, root, "orders")
     return analytics.signup_cohort_retention(wh.table("customers"), wh.table("orders"))
 
 
 def rfm_scores(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Recency, frequency and monetary scores 1-5 per customer with orders."""
     return analytics.rfm_scores(Warehouse.for_tables(spark, root, "orders").table("orders"), as_of)
 
 
 def repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly share of buyers who already bought in an earlier month."""
     return analytics.repeat_purchase_rate(Warehouse.for_tables(spark, root, "orders").table("orders"))
 
 
 def signup_to_first_order(spark: SparkSession, root: str) -> DataFrame:
+    """Days from sign-up to first order per validated customer who ordered."""
     wh = Warehouse.for_tables(spark, root, "orders")
     return analytics.signup_to_first_order(wh.table("customers"), wh.table("orders"))
 
 
 def cart_to_order_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly share of add-to-cart events followed by an order within seven days."""
     wh = Warehouse.open(spark, root)
     return analytics.cart_to_order_conversion(wh.table("user_activity"), wh.table("orders"))
 
 
 def activity_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of each customer's activity with no gap over ``gap_minutes``."""
     wh = Warehouse.for_tables(spark, root, "user_activity")
     return analytics.activity_sessions(wh.table("user_activity"), gap_minutes)
 
 
 def approx_daily_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct active customers per day (HyperLogLog++)."""
     wh = Warehouse.for_tables(spark, root, "user_activity")
     return analytics.approx_daily_active_customers(wh.table("user_activity"))
 
 
 def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of order amounts per month."""
     return analytics.approx_order_value_quantiles(Warehouse.for_tables(spark, root, "orders").table("orders"))
 
 
 def approx_top_products(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """Top ``n`` products by units sold."""
     return analytics.approx_top_products(Warehouse.for_tables(spark, root, "order_items").table("order_items"), n)
 
 
@@ -342,10 +391,12 @@ ingest_activity_files = _ingest("user_activity")
 
 
 def malformed_landed_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed data line that fails type conversion, kept for quarantine."""
     return landing.malformed_lines(read_landed_lines(spark, root))
 
 
 def landed_file_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Landed files with their feed, pattern match and sizes."""
     return landing.file_inventory(read_landed_lines(spark, root))
 
 
@@ -363,30 +414,35 @@ def _run_stream(spark: SparkSession, name: str, start, read, source: DataFrame)
 
 
 def activity_type_counts_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Live events and customers per normalised activity type, from the raw stream."""
     from martflow.streaming import jobs
     src = jobs.feed_stream(spark, f"{root}/activity_feed.parquet", BY_NAME["user_activity"])
     return _run_stream(spark, "activity-type-counts", jobs.activity_type_counts, jobs.read_activity_type_counts, src)
 
 
 def hourly_activity_counts_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Live events and customers per event hour and type; late events update old hours."""
     from martflow.streaming import jobs
     src = jobs.feed_stream(spark, f"{root}/activity_feed.parquet", BY_NAME["user_activity"])
     return _run_stream(spark, "hourly-activity", jobs.hourly_activity_counts, jobs.read_hourly_activity_counts, src)
 
 
 def daily_order_revenue_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Live daily order revenue with latest-wins orders, from the raw order stream."""
     from martflow.streaming import jobs
     src = jobs.feed_stream(spark, f"{root}/order_feed.parquet", BY_NAME["orders"])
     return _run_stream(spark, "daily-order-revenue", jobs.daily_order_revenue, jobs.read_daily_order_revenue, src)
 
 
 def activity_stream_dedupe(spark: SparkSession, root: str) -> DataFrame:
+    """First arrival of every activity id, from the raw activity stream."""
     from martflow.streaming import jobs
     src = jobs.feed_stream(spark, f"{root}/activity_feed.parquet", BY_NAME["user_activity"])
     return _run_stream(spark, "activity-dedupe", jobs.activity_dedupe, jobs.read_activity_dedupe, src)
 
 
 def landing_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming load of landed files, once per file; rows loaded and malformed per file."""
     from martflow.streaming import jobs
     schema = "file_path string, landed_at timestamp_ntz, line_number bigint, line string"
     src = jobs.table_stream(spark, f"{root}/landed_lines.parquet", schema)
