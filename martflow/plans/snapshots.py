@@ -92,13 +92,18 @@ def _spend_deltas(v: ValidationResult, keys: DataFrame) -> DataFrame:
             .groupBy("customer_sk", RUN).agg(F.sum("_delta").alias("_d_spend")))
 
 
-def version_series(v: ValidationResult, dim_c: DataFrame, dim_p: DataFrame) -> DataFrame:
-    """Per (customer_sk, run) with a change: running orders, spend, last order date, last activity."""
-    keys = sales_keys(v, dim_c, dim_p)
+def version_series(v: ValidationResult, dim_c: DataFrame, dim_p: DataFrame,
+                   keys: DataFrame | None = None, act_keys: DataFrame | None = None) -> DataFrame:
+    """Per (customer_sk, run) with a change: running orders, spend, last order date, last activity.
+
+    ``keys`` and ``act_keys`` are the stored sales and activity keys when the
+    caller already has them."""
+    keys = sales_keys(v, dim_c, dim_p) if keys is None else keys
     first_order = (keys.groupBy("customer_sk", "order_id").agg(F.min(RUN).alias(RUN))
                    .groupBy("customer_sk", RUN).agg(F.count(F.lit(1)).alias("_d_orders")))
     order_dates = keys.groupBy("customer_sk", RUN).agg(F.max("order_date").alias("_max_order"))
-    acts = activity_keys(v, dim_c).groupBy("customer_sk", RUN).agg(F.max("activity_time").alias("_max_act"))
+    act_keys = activity_keys(v, dim_c) if act_keys is None else act_keys
+    acts = act_keys.groupBy("customer_sk", RUN).agg(F.max("activity_time").alias("_max_act"))
     spend = _spend_deltas(v, keys)
     cols = {"_d_orders": "bigint", "_d_spend": "decimal(22,2)", "_max_order": "date", "_max_act": "timestamp_ntz"}
 
@@ -139,14 +144,15 @@ def _fill(grid: DataFrame, series: DataFrame, values: list[str]) -> DataFrame:
 
 
 def accumulated_snapshots(v: ValidationResult, dim_c: DataFrame, dim_p: DataFrame,
-                          only_days: list[str] | None = None, from_day: str | None = None) -> DataFrame:
+                          only_days: list[str] | None = None, from_day: str | None = None,
+                          keys: DataFrame | None = None, act_keys: DataFrame | None = None) -> DataFrame:
     """The snapshot table after all runs, one row per (customer_sk, snapshot_date).
 
     Rows of a day are final once the day's last run is done, so an
     incremental refresh passes ``from_day`` (its first run's day) and keeps
     the earlier days from the table it wrote before."""
     grid = snapshot_grid(v, dim_c, only_days, from_day)
-    series = version_series(v, dim_c, dim_p)
+    series = version_series(v, dim_c, dim_p, keys, act_keys)
     filled = _fill(grid, series, ["_orders", "_spent", "_last_order", "_last_act"])
     orders = F.coalesce(F.col("_orders"), F.lit(0)).cast("bigint")
     spent = F.coalesce(F.col("_spent"), F.lit(0)).cast("decimal(12,2)")

@@ -86,13 +86,25 @@ class Warehouse:
     def dim_date(self) -> DataFrame:
         return curated.dim_date(self.spark)
 
+    @cached_property
+    def sales_keys(self) -> DataFrame:
+        """Keys and inserting run of every sale, shared by the sales fact and the snapshot."""
+        return materialize(curated.sales_keys(self.validated, self.dim_customer, self.dim_product))
+
+    @cached_property
+    def activity_keys(self) -> DataFrame:
+        """Customer version and inserting run of every activity, shared like the sales keys."""
+        return materialize(curated.activity_keys(self.validated, self.dim_customer))
+
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return materialize(curated.fact_sales(self.validated, self.dim_customer, self.dim_product))
+        return materialize(curated.fact_sales(self.validated, self.dim_customer, self.dim_product,
+                                              keys=self.sales_keys))
 
     @cached_property
     def fact_customer_activity(self) -> DataFrame:
-        return materialize(curated.fact_customer_activity(self.validated, self.dim_customer))
+        return materialize(curated.fact_customer_activity(self.validated, self.dim_customer,
+                                                          keys=self.activity_keys))
 
     @cached_property
     def dim_product_type1(self) -> DataFrame:
@@ -113,7 +125,8 @@ class Warehouse:
     @cached_property
     def snapshots(self) -> DataFrame:
         """The daily customer snapshot table accumulated over every run."""
-        return materialize(accumulated_snapshots(self.validated, self.dim_customer, self.dim_product))
+        return materialize(accumulated_snapshots(self.validated, self.dim_customer, self.dim_product,
+                                                 keys=self.sales_keys, act_keys=self.activity_keys))
 
     def snapshots_of(self, *days: str) -> DataFrame:
         """Rows of the accumulated snapshot table for the given days (a pushed-down filter)."""
