@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from functools import lru_cache
 
 import pyarrow.parquet as pq
 
@@ -29,3 +30,10 @@ def as_multiset(rows, columns) -> Counter:
 def spark_rows(df, columns=None) -> list[dict]:
     columns = columns or df.columns
     return [r.asDict() for r in df.select(*columns).collect()]
+
+
+@lru_cache(maxsize=None)
+def model_for(root: str):
+    """The run-by-run model of a folder, built once per test session."""
+    from tests.replay_model import replay
+    return replay(feed_rows(root))

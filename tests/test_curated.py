@@ -8,14 +8,13 @@ import pytest
 from martflow.plans import curated
 from martflow.plans.validation import validate_batch
 from martflow.sources.feeds import read_feeds
-from tests.helpers import feed_rows
-from tests.replay_model import replay
+from tests.helpers import model_for
 
 
 @pytest.fixture(scope="module", params=["small", "odd"])
 def case(request, spark, small_dir, odd_dir):
     root = small_dir if request.param == "small" else odd_dir
-    model = replay(feed_rows(root))
+    model = model_for(root)
     v = validate_batch(read_feeds(spark, root))
     dim_c = curated.dim_customer(v).cache()
     dim_p = curated.dim_product(v).cache()
