@@ -6,7 +6,7 @@ the four business columns plus ``_load_timestamp``, one row per business key.
 
 The data-quality rules are listed in evaluation order; a rejected row is logged
 with the message of the first rule it fails. The message texts are part of the
-exception log's contract and are stated here together, as text.
+exception log's published format and are stated here together, as text.
 """
 
 from __future__ import annotations
