@@ -115,9 +115,9 @@ def label(raw: DataFrame, feed: Feed, avails: dict[str, DataFrame]) -> DataFrame
     (reference, run), which spreads the hot account over all its runs. NULL
     references are replaced by a per-row hash so they spread too; the rule
     still tests the original column for NULL."""
-    df = raw.select(*feed.columns, LOAD_TS, SOURCE_FILE).withColumn(RUN, run_start(LOAD_TS))
+    base = raw.select(*feed.columns, LOAD_TS, SOURCE_FILE).withColumn(RUN, run_start(LOAD_TS))
     rules: list[tuple[str, Column]] = [(rule[0], feed.rule_failure(rule)) for rule in feed.row_rules]
-    markers = []
+    markers, checks = [], []
     for i, fk in enumerate(feed.foreign_keys):
         parent = BY_NAME[fk.parent]
         join_key, marker = f"_fk_key_{i}", f"_fk_avail_{i}"
@@ -125,13 +125,16 @@ def label(raw: DataFrame, feed: Feed, avails: dict[str, DataFrame]) -> DataFrame
                                                 F.col(AVAIL).alias(marker))
         probe = F.coalesce(F.col(fk.column),
                            F.concat(F.lit("\u0000"), F.xxhash64(*feed.columns, LOAD_TS, SOURCE_FILE).cast("string")))
-        df = df.withColumn(join_key, probe)
-        pairs = df.select(join_key, RUN).distinct()
-        checked = pairs.join(parent_avail, join_key, "left")
-        df = df.join(checked, [join_key, RUN], "left").drop(join_key)
+        base = base.withColumn(join_key, probe)
+        checks.append((join_key, marker, parent_avail))
         rules.append((fk.message, F.col(fk.column).isNull() | F.col(marker).isNull()
                       | (F.col(marker) > F.col(RUN))))
         markers.append(marker)
+    df = base
+    for join_key, marker, parent_avail in checks:
+        # Pairs come from the raw rows, so every reference is checked against one scan.
+        checked = base.select(join_key, RUN).distinct().join(parent_avail, join_key, "left")
+        df = df.join(checked, [join_key, RUN], "left").drop(join_key)
     return df.withColumn(ERROR, first_failure(rules)).drop(*markers)
 
 
