@@ -77,3 +77,19 @@ def test_incremental_batches_equal_one_batch(spark, small_dir):
         cols = list(feed.validated_columns)
         assert as_multiset(spark_rows(second.table(feed.name), cols), cols) == \
             as_multiset(spark_rows(whole.table(feed.name), cols), cols), feed.name
+
+
+def test_pair_path_equals_broadcast_path(spark, odd_dir):
+    """With broadcasts off, foreign keys go through the (reference, run) pair join; results must not change."""
+    raw = read_feeds(spark, odd_dir)
+    expected = {n: as_multiset(spark_rows(validate_batch(raw).table(n)), list(f.validated_columns))
+                for n, f in ((f.name, f) for f in FEEDS)}
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        result = validate_batch(raw)
+        for f in FEEDS:
+            assert as_multiset(spark_rows(result.table(f.name)), list(f.validated_columns)) == expected[f.name]
+        assert result.rejects().count() == validate_batch(raw).rejects().count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
