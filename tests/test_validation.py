@@ -93,3 +93,25 @@ def test_pair_path_equals_broadcast_path(spark, odd_dir):
         assert result.rejects().count() == validate_batch(raw).rejects().count()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_late_parent_rejects_match_model(spark, odd_dir):
+    import datetime as dt
+    from collections import Counter
+
+    from martflow.plans.reports import late_parent_rejects
+    model = replay(feed_rows(odd_dir), curated=False)
+    parent_of = {"customer_id is NULL or Invalid FK": ("customer_id", "customers"),
+                 "order_id is NULL or Invalid FK": ("order_id", "orders"),
+                 "product_id is NULL or Invalid FK": ("product_id", "products")}
+    five = dt.timedelta(minutes=5)
+    expected = Counter()
+    for run, feed, key, message, row in model.rejects:
+        if message not in parent_of:
+            continue
+        column, parent = parent_of[message]
+        first = model.first_run[parent].get(row[column])
+        if row[column] is not None and first is not None and first > run:
+            expected[(feed, key, row[column], run + five, first + five)] += 1
+    got = Counter(tuple(r) for r in late_parent_rejects(validate_batch(read_feeds(spark, odd_dir))).collect())
+    assert got == expected and sum(expected.values()) > 0
