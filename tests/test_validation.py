@@ -115,3 +115,18 @@ def test_late_parent_rejects_match_model(spark, odd_dir):
             expected[(feed, key, row[column], run + five, first + five)] += 1
     got = Counter(tuple(r) for r in late_parent_rejects(validate_batch(read_feeds(spark, odd_dir))).collect())
     assert got == expected and sum(expected.values()) > 0
+
+
+def test_rejected_record_parses_back(spark, odd_dir):
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    from martflow.plans.validation import ERROR, JSON_OPTIONS
+    result = validate_batch(read_feeds(spark, odd_dir))
+    for feed in FEEDS:
+        fr = result.feeds[feed.name]
+        log = fr.rejects().where(F.col("source_table") == feed.name)
+        parsed = log.select(F.from_json("rejected_record", feed.schema, JSON_OPTIONS).alias("r")).select("r.*")
+        original = fr.labelled.where(F.col(ERROR).isNotNull()).select(*feed.columns)
+        assert Counter(map(tuple, parsed.collect())) == Counter(map(tuple, original.collect())), feed.name
