@@ -113,7 +113,9 @@ def activity_sessions(activity: DataFrame, gap_minutes: int = 30, chunk_minutes:
     continue the previous chunk's last session. The chunk length only changes
     how the work is split, never the result."""
     gap = gap_minutes * 60 * 1_000_000
-    ev = activity.select("customer_id", F.unix_micros(F.col("activity_time").cast("timestamp")).alias("_t"),
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    # Microseconds since the epoch, computed on the zone-less value (no session time zone involved).
+    ev = activity.select("customer_id", F.timestamp_diff("MICROSECOND", epoch, F.col("activity_time")).alias("_t"),
                          normalized_type("activity_type").alias("_type"))
     ev = ev.withColumn("_chunk", F.floor(F.col("_t") / F.lit(chunk_minutes * 60 * 1_000_000)))
     in_chunk = Window.partitionBy("customer_id", "_chunk").orderBy("_t")
@@ -145,8 +147,8 @@ def activity_sessions(activity: DataFrame, gap_minutes: int = 30, chunk_minutes:
              .groupBy("customer_id", "_sid").agg(F.count(F.lit(1)).alias("distinct_types")))
     return (sessions.join(types, ["customer_id", "_sid"], "inner")
             .select("customer_id",
-                    F.timestamp_micros("_start").cast("timestamp_ntz").alias("session_start"),
-                    F.timestamp_micros("_end").cast("timestamp_ntz").alias("session_end"),
+                    F.timestamp_add("MICROSECOND", F.col("_start"), epoch).alias("session_start"),
+                    F.timestamp_add("MICROSECOND", F.col("_end"), epoch).alias("session_end"),
                     F.col("events").cast("bigint"), F.col("distinct_types").cast("bigint")))
 
 

@@ -60,8 +60,7 @@ def repeated_key_report(raw: dict[str, DataFrame]) -> DataFrame:
 
 def activity_load_latency(activity: DataFrame) -> DataFrame:
     """Per load day: rows, rows with an event time, rows loaded over 24 hours late, largest lag."""
-    lag_micros = F.unix_micros(F.col(LOAD_TS).cast("timestamp")) - \
-        F.unix_micros(F.col("activity_time").cast("timestamp"))
+    lag_micros = F.timestamp_diff("MICROSECOND", F.col("activity_time"), F.col(LOAD_TS))
     agg = activity.groupBy(F.to_date(LOAD_TS).alias("load_day")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("activity_time").alias("timed_rows"),

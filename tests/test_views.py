@@ -22,3 +22,15 @@ def test_masking_keeps_rows_and_other_columns(spark, small_dir):
         assert m.name == (None if r.name is None else r.name[:1] + "***")
         assert (m.customer_id, m.city, m.signup_date, m.is_current) == (r.customer_id, r.city, r.signup_date,
                                                                           r.is_current)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, small_dir):
+    jobs = ("activity_sessions", "activity_load_latency", "hourly_activity_counts_stream", "data_quality_run")
+    utc = {j: sorted(map(tuple, getattr(Q, j)(spark, small_dir).collect()), key=str) for j in jobs}
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        for j in jobs:
+            assert sorted(map(tuple, getattr(Q, j)(spark, small_dir).collect()), key=str) == utc[j], j
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
