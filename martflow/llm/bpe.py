@@ -9,7 +9,7 @@ The vocabulary file is the JSON format of the ``tokenizers`` library: byte-level
 with a word-end suffix, on lower-cased NFC text. The driver reads it once and ships
 its content, so executors need no copy.
 
-Defined cases: a NULL text counts as empty and an empty text has no tokens;
+Defined cases: a NULL text counts as empty and an empty text has no tokens; special
 tokens written out in a text become their own ids, as in that library; one output row
 per input row, whatever its ``doc_id``.
 """
