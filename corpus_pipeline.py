@@ -31,10 +31,12 @@ def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each near-duplicate class; a row without ``doc_id`` goes if it is similar to another."""
+    """Keep the document with the smallest ``doc_id`` of each near-duplicate class, once if its row is repeated.
+
+    Rows without ``doc_id`` can't be told apart and stay."""
     classes = ngram_join.similar_documents(docs)
     others = classes.where("class_id <> doc_id").select("doc_id").distinct()
-    numbered = docs.where("doc_id is not null").join(others, "doc_id", "left_anti")
+    numbered = docs.where("doc_id is not null").join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
     return numbered.unionByName(docs.where("doc_id is null")).select(docs.columns)
 
 
