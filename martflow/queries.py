@@ -449,6 +449,11 @@ def landing_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     return _run_stream(spark, "landing-ingest", jobs.landing_ingest, jobs.read_landing_report, src)
 
 
+def load_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every CSV file below ``folder`` into the raw tables, through the streaming job; all rows loaded."""
+    from martflow.streaming import jobs
+    src = landing.folder_lines(spark, folder, stream=True)
+    return _run_stream(spark, "landing-folder", jobs.landing_ingest, jobs.read_loaded_rows, src)
 
 
 def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -459,79 +464,3 @@ def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     paths = {f.name: f"{root}/{f.table}.parquet" for f in BY_NAME.values()}
     refresh.start_refresh(spark, paths, f"{base}/tables", f"{base}/checkpoint").awaitTermination()
     return refresh.table_counts(spark, f"{base}/tables")
-
-
-# Every named job of the engine; each is a function (spark, folder) -> DataFrame.
-JOBS = (
-    "activity_load_latency",
-    "activity_sessions",
-    "activity_stream_dedupe",
-    "activity_type_counts_stream",
-    "anomaly_scan",
-    "approx_daily_active_customers",
-    "approx_order_value_quantiles",
-    "approx_top_products",
-    "cart_to_order_conversion",
-    "category_aov",
-    "churn_rate",
-    "churn_rate_trend",
-    "city_revenue",
-    "curated_refresh",
-    "customer_360",
-    "customer_change_log",
-    "customer_daily_summary",
-    "customer_segments",
-    "customer_value_tiers",
-    "daily_category_revenue",
-    "daily_order_revenue_stream",
-    "data_quality_run",
-    "dim_customer_history",
-    "dim_product_history",
-    "dim_product_type1",
-    "dq_exception_log",
-    "dq_reject_summary",
-    "engagement_rate",
-    "fact_customer_activity",
-    "fact_order_items_first_price",
-    "fact_orders_insert_only",
-    "fact_sales",
-    "fact_user_activity_dated",
-    "high_spender_customers",
-    "hourly_activity_counts_stream",
-    "inactive_customers",
-    "incremental_refresh",
-    "ingest_activity_files",
-    "ingest_customer_files",
-    "ingest_order_files",
-    "ingest_order_item_files",
-    "ingest_product_files",
-    "landed_file_inventory",
-    "landing_stream_ingest",
-    "late_parent_rejects",
-    "low_activity_customers",
-    "malformed_landed_records",
-    "masked_customer_dimension",
-    "monthly_revenue_growth",
-    "order_amount_reconciliation",
-    "order_value_outliers",
-    "popular_categories",
-    "product_price_changes",
-    "products_without_recent_sales",
-    "raw_feed_profile",
-    "repeat_purchase_rate",
-    "repeated_key_report",
-    "revenue_calendar_rollup",
-    "rfm_scores",
-    "sales_spike_days",
-    "segment_migration",
-    "signup_cohort_retention",
-    "signup_to_first_order",
-    "top_customers_by_revenue",
-    "validate_activity",
-    "validate_customers",
-    "validate_order_items",
-    "validate_orders",
-    "validate_products",
-    "validated_customers_as_of_run",
-    "weekday_weekend_revenue",
-)
