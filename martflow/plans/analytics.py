@@ -14,16 +14,17 @@ from pyspark.sql import functions as F
 
 from martflow.functions.columns import normalized_type, pct
 from martflow.operators.ranking import count_smaller
+from martflow.session import materialize
 
 
 def signup_cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Share of each sign-up month cohort ordering k months after the sign-up month."""
-    cust = customers.select("customer_id", F.trunc("signup_date", "month").alias("cohort_month"))
+    cust = customers.select("customer_id", "signup_date", F.trunc("signup_date", "month").alias("cohort_month"))
     sizes = cust.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    offsets = (orders.select("customer_id", F.trunc("order_date", "month").alias("_m")).distinct()
-               .join(cust, "customer_id", "inner")
-               .withColumn("month_offset", F.months_between("_m", "cohort_month").cast("int"))
-               .where(F.col("month_offset") >= 0))
+    # An order dated before sign-up does not count, also within the sign-up month: the day decides.
+    offsets = (orders.select("customer_id", "order_date").distinct().join(cust, "customer_id", "inner")
+               .where(F.col("order_date") >= F.col("signup_date"))
+               .withColumn("month_offset", F.months_between(F.trunc("order_date", "month"), "cohort_month").cast("int")))
     active = offsets.groupBy("cohort_month", "month_offset").agg(
         F.count_distinct("customer_id").alias("active_customers"))
     return (active.join(sizes, "cohort_month", "inner")
@@ -43,6 +44,7 @@ def rfm_scores(orders: DataFrame, as_of: str) -> DataFrame:
         F.datediff(as_of_col, F.max("order_date")).alias("recency_days"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum("total_amount").cast("decimal(22,2)").alias("monetary")))
+    per = materialize(per, "rfm")  # ranked three times
     n = per.agg(F.count(F.lit(1)).alias("_n"))
     # Worse recency is larger: count the customers with a larger value, i.e. a smaller negated value.
     scored = per.withColumn("_neg_recency", -F.col("recency_days"))
@@ -152,7 +154,7 @@ def activity_sessions(activity: DataFrame, gap_minutes: int = 30, chunk_minutes:
                     F.col("events").cast("bigint"), F.col("distinct_types").cast("bigint")))
 
 
-def approx_daily_active_customers(activity: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_active_customers(activity: DataFrame, rsd: float = 0.005) -> DataFrame:
     """HyperLogLog++ estimate of distinct active customers per activity day."""
     return activity.groupBy(F.to_date("activity_time").alias("activity_date")).agg(
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("active_customers"))

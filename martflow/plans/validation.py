@@ -105,25 +105,13 @@ class ValidationResult:
         return out
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """True when the optimizer's size estimate of ``df`` is within the session's broadcast threshold."""
-    session = df.sparkSession._jsparkSession
-    threshold = session.sessionState().conf().autoBroadcastJoinThreshold()
-    if threshold <= 0:
-        return False
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= threshold
-
-
 def label(raw: DataFrame, feed: Feed, avails: dict[str, DataFrame]) -> DataFrame:
     """Raw rows with their run and the message of the first failing rule.
 
     A foreign key is checked against the parent's availability (``key,
-    _avail``). When the parent's size estimate fits the broadcast threshold it
-    is broadcast, so rows are not shuffled at all. Otherwise the distinct
-    (reference, run) pairs are checked first: a hot reference (one account
-    holding a third of the rows) collapses to one pair per run before that
-    join, and the result is joined back on (reference, run), which spreads the
+    _avail``). The distinct (reference, run) pairs are checked first: a hot
+    reference (one account holding a third of the rows) collapses to one pair
+    per run before that join, and the result is joined back on (reference, run), which spreads the
     hot account over all its runs. NULL references are replaced by a per-row
     hash so they spread too; the rule still tests the original column for
     NULL."""
@@ -144,13 +132,9 @@ def label(raw: DataFrame, feed: Feed, avails: dict[str, DataFrame]) -> DataFrame
         markers.append(marker)
     df = base
     for join_key, marker, parent_avail in checks:
-        if fits_broadcast(parent_avail):
-            # A small parent goes to every task: no shuffle of the rows and no hot partition.
-            df = df.join(F.broadcast(parent_avail), join_key, "left").drop(join_key)
-        else:
-            # Pairs come from the raw rows, so every reference is checked against one scan.
-            checked = base.select(join_key, RUN).distinct().join(parent_avail, join_key, "left")
-            df = df.join(checked, [join_key, RUN], "left").drop(join_key)
+        # Pairs come from the raw rows, so every reference is checked against one scan.
+        checked = base.select(join_key, RUN).distinct().join(parent_avail, join_key, "left")
+        df = df.join(checked, [join_key, RUN], "left").drop(join_key)
     return df.withColumn(ERROR, first_failure(rules)).drop(*markers)
 
 

@@ -13,6 +13,7 @@ from martflow.feeds import BY_NAME
 from martflow.functions.columns import mask_initial
 from martflow.plans import analytics, anomalies, curated, kpis, reports
 from martflow.plans.warehouse import Warehouse
+from martflow.plans.anomaly_runs import hits_per_run
 from martflow.sources import landing
 from martflow.sources.feeds import read_feeds, read_landed_lines
 
@@ -134,6 +135,12 @@ def anomaly_scan(spark: SparkSession, root: str, as_of: str = AS_OF, run_ts: str
     return anomalies.anomaly_scan(tables, as_of, run_ts)
 
 
+def anomaly_hits_per_run(spark: SparkSession, root: str) -> DataFrame:
+    """The hits of all six anomaly rules after every run, with the end of the run as time of detection."""
+    validated = Warehouse.open(spark, root).validated
+    return hits_per_run(validated, validated.runs())
+
+
 # ---- curated layer -----------------------------------------------------------------
 
 def dim_customer_history(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ The engine relies on a handful of session settings:
 Stateful jobs (streaming checkpoints, written intermediate tables) need a
 folder that every executor can reach. That folder comes from the session's
 ``spark.checkpoint.dir``; only when it is unset (local runs and tests) does
-:func:`work_dir` create a private temporary one.
+:func:`work_dir` create a private temporary one; a cluster without one is an error.
 """
 
 from __future__ import annotations
@@ -70,6 +70,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="martflow-"))
     return sc.getCheckpointDir()
 
