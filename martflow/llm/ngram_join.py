@@ -200,12 +200,13 @@ def similar_documents(docs: DataFrame, n: int = NGRAM, threshold: float = THRESH
     classes = materialize(components(verified.where("a <> b").select("a", "b")), "classes")
     ids = classes.join(texts.select("node", "first_doc"), "node").groupBy("component").agg(
         F.min("first_doc").alias("linked_doc"))
+    # Written, so that the join below is one that Spark can split where a text has very many copies.
     found = (texts.select("node", "first_doc", "copies").join(links, "node", "left")
              .join(classes.join(ids, "component").select("node", "linked_doc"), "node", "left")
              .select("node", F.coalesce("linked_doc", "first_doc").alias("class_id"), "copies",
                      (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")))
     own = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("node"))
-    return own.join(found, "node", "left").select(
+    return own.join(materialize(found, "found"), "node", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("n_links"),
         F.coalesce("copies", F.lit(1)).alias("n_copies"))
 
