@@ -11,7 +11,7 @@ Only DataFrame functions are used. Seeds of a benchmark of proven small size are
 broadcast; beyond that size both sides are joined by hash.
 
 Defined cases: a NULL text has no words; items and documents shorter than a window are
-not compared; copies of a text share one verdict; repeated benchmark items are reported
+not compared; copies of a text share one result; repeated benchmark items are reported
 once; items with a NULL ``item_id`` are left out.
 """
 
@@ -76,8 +76,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     verified = with_value(word_hashes("doc.text"), lambda words: F.filter("hits", lambda hit: holds(words, hit)))
     items = F.array_sort(F.array_distinct(F.transform(verified, lambda hit: hit["item_id"])))
     found = F.when(F.col("hits").isNotNull(), items).otherwise(F.array().cast("array<bigint>"))
+    # Written, so that the join is one that Spark can split where a text has very many copies.
     return (docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("text_hash"))
-            .join(hits, "text_hash", "left")
+            .join(materialize(hits, "hits"), "text_hash", "left")
             .select(F.col("doc").withField("benchmark_items", found).alias("doc")).select("doc.*"))
 
 
