@@ -63,13 +63,14 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
     lines = materialize(site_lines(docs), "lines")
     removed = (lines.select("line", "text_hash").join(materialize(boilerplate(lines, min_sites), "boilerplate"), "line")
                .groupBy("text_hash").agg(F.collect_list(F.struct("line", "first_doc")).alias("removed")))
+    # ``removed`` is written, so that the join is one that Spark can split where a text has very many copies.
     old = lines_of(F.col("doc.text"))
     here = F.filter("removed", lambda r: ~r["first_doc"].eqNullSafe(F.col("doc.doc_id")))
     kept = with_value(F.transform(here, lambda r: r["line"]),
                       lambda gone: F.filter(old, lambda line: ~F.array_contains(gone, line_hash(line))))
     kept = F.when(F.col("removed").isNotNull(), kept)
     return (docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("text_hash"))
-            .join(removed, "text_hash", "left").withColumn("kept", kept)
+            .join(materialize(removed, "removed"), "text_hash", "left").withColumn("kept", kept)
             .select(F.col("doc").withField("text", F.coalesce(F.array_join("kept", "\n"), F.col("doc.text")))
                     .withField("n_removed_lines", F.coalesce(F.size(old) - F.size("kept"), F.lit(0))).alias("doc"))
             .select("doc.*"))
