@@ -219,13 +219,13 @@ SELECT order_month, buyers, repeat_buyers,
 """)
 
 SIGNUP_COHORT_RETENTION = _with("""
-, c AS (SELECT customer_id, date_trunc('month', signup_date)::DATE AS cohort_month FROM valid_customers),
+, c AS (SELECT customer_id, signup_date, date_trunc('month', signup_date)::DATE AS cohort_month FROM valid_customers),
 s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY cohort_month),
 o AS (SELECT DISTINCT o.customer_id, c.cohort_month,
         CAST(datediff('month', c.cohort_month, date_trunc('month', o.order_date)) AS INTEGER) AS month_offset
-      FROM valid_orders o JOIN c USING (customer_id)),
+      FROM valid_orders o JOIN c USING (customer_id) WHERE o.order_date >= c.signup_date),
 a AS (SELECT cohort_month, month_offset, count(DISTINCT customer_id) AS active_customers
-      FROM o WHERE month_offset >= 0 GROUP BY ALL)
+      FROM o GROUP BY ALL)
 SELECT a.cohort_month, a.month_offset, s.cohort_size, a.active_customers,
        floor((a.active_customers * 20000 + s.cohort_size) / (2 * s.cohort_size)) / 100.0 AS retention_pct
 FROM a JOIN s USING (cohort_month)
