@@ -34,10 +34,12 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     """Keep the document with the smallest ``doc_id`` of each near-duplicate class, once if its row is repeated.
 
     Rows without ``doc_id`` can't be told apart and stay."""
-    classes = ngram_join.similar_documents(docs)
+    classes = materialize(ngram_join.similar_documents(docs), "similar")
     others = classes.where("class_id <> doc_id").select("doc_id").distinct()
-    numbered = docs.where("doc_id is not null").join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
-    return numbered.unionByName(docs.where("doc_id is null")).select(docs.columns)
+    kept = docs.where("doc_id is not null").join(others, "doc_id", "left_anti")
+    if not classes.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        kept = kept.dropDuplicates(["doc_id", "text"])  # shuffles all texts once more, so only if a row is repeated
+    return kept.unionByName(docs.where("doc_id is null")).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
