@@ -135,18 +135,20 @@ def fit(docs: DataFrame, max_sample: int = MAX_SAMPLE) -> LanguageModel:
             rows = list(_features(piece.column("text").to_pylist(), letters))
             yield pa.RecordBatch.from_arrays(
                 [piece.column("doc_id"), piece.column("lang"), pa.array([r[0] for r in rows], pa.list_(pa.int32())),
-                 pa.array([r[1] for r in rows], pa.list_(pa.float64()))], names=["doc_id", "label", "at", "value"])
+                 pa.array([r[1] for r in rows], pa.list_(pa.float32()))], names=["doc_id", "label", "at", "value"])
 
     bound_batches(docs.sparkSession)
     docs = docs.where("lang is not null and doc_id is not null").select(F.col("doc_id").cast("long"), "text", "lang")
     sample = labelled_sample(docs, docs.select("doc_id", "lang"), "lang", max_sample).select("doc_id", "lang", "text")
-    rows, names = collect_rows(sample.mapInArrow(run, "doc_id bigint, label string, at array<int>, value array<double>"))
+    rows, names = collect_rows(sample.mapInArrow(run, "doc_id bigint, label string, at array<int>, value array<float>"))
     languages = sorted(set(names))
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0)), np.ones(BUCKETS))
     model = LanguageModel(languages, np.zeros((BUCKETS, len(languages))), inverse_frequencies(docs))
     labels = np.array([languages.index(name) for name in names])
-    rows = [model.vector(row) for row in rows]
+    for i, row in enumerate(rows):  # in place: the sample is the largest thing that the driver holds
+        at, value = model.vector(row)
+        rows[i] = at, value.astype(np.float32)
     aside = np.arange(len(rows)) % 5 == 0
     model.weights = fit_leader([r for r, out in zip(rows, aside) if not out], labels[~aside], len(languages))
     scores = np.array([value @ model.weights[at] for at, value in (r for r, out in zip(rows, aside) if out)])

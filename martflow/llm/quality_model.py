@@ -112,12 +112,12 @@ def fit(docs: DataFrame, labels: DataFrame, max_sample: int = MAX_SAMPLE) -> Fac
             rows = list(features(piece))
             yield pa.RecordBatch.from_arrays(
                 [piece.column("doc_id"), piece.column("quality"), pa.array([r[0] for r in rows], pa.list_(pa.int32())),
-                 pa.array([r[1] for r in rows], pa.list_(pa.float64()))], names=["doc_id", "label", "at", "value"])
+                 pa.array([r[1] for r in rows], pa.list_(pa.float32()))], names=["doc_id", "label", "at", "value"])
 
     bound_batches(docs.sparkSession)
     sample = labelled_sample(docs, labels, "quality", max_sample).select(
         F.col("doc_id").cast("long"), F.col("quality").cast("int"), "text", "length")
-    rows, label = collect_rows(sample.mapInArrow(run, "doc_id bigint, label int, at array<int>, value array<double>"))
+    rows, label = collect_rows(sample.mapInArrow(run, "doc_id bigint, label int, at array<int>, value array<float>"))
     return fit_machine(rows, label.to_numpy() == 1)
 
 

@@ -33,4 +33,4 @@ def fold(folds: int) -> Column:
 def collect_rows(sample: DataFrame) -> tuple[list[Row], pd.Series]:
     """Feature rows (``at``, ``value``) and ``label`` of a bounded sample, in an order that does not depend on the run."""
     rows = sample.toPandas().sort_values("doc_id")
-    return [(np.asarray(a, np.int64), np.asarray(v)) for a, v in zip(rows["at"], rows["value"])], rows["label"]
+    return list(zip(rows["at"], rows["value"])), rows["label"].copy()
