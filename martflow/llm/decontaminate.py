@@ -2,15 +2,15 @@
 
 Texts are compared as sequences of lower-cased words without punctuation. A spaced
 seed hashes the words of a window under a mask that leaves some positions out, so
-words replaced at those positions do not matter; for every single position one of the
-masks leaves it out. Benchmark windows are hashed at every word and document windows
-at every third one, which still meets each shared passage of 14 words or more. Around
-each hit the words of both texts are then compared one by one.
+words replaced at those positions do not matter. Windows of both sides are hashed at
+every word, and the masks are chosen so that each passage with enough equal words has
+a seed in common, whichever words are replaced. Around each hit the words of both
+texts are then compared one by one, in every stretch that may hold the passage.
 
 Only DataFrame functions are used. Seeds of a benchmark of proven small size are
 broadcast; beyond that size both sides are joined by hash.
 
-Defined cases: a NULL text has no words; items and documents shorter than a window are
+Defined cases: a NULL text has no words; items and documents of fewer than 12 words are
 not compared; copies of a text share one result; repeated benchmark items are reported
 once; items with a NULL ``item_id`` are left out.
 """
@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 from martflow.llm.columns import with_value
 from martflow.session import materialize
 
-#: 1: the word counts; 0: any word may stand there.
-MASKS = ("011011011011", "101101101101", "110110110110")
-SPAN = len(MASKS[0])
-DOCUMENT_STEP = 3
-#: Words compared around a hit, and the share of them that must be equal.
+#: 1: the word counts; 0: any word may stand there. However a quarter of the words of a passage of ``SHORTEST`` to
+#: ``OVERLAP`` words is replaced, one of the masks fits somewhere.
+MASKS = ("111011", "11010011", "1100001011", "110100000011")
+SHORTEST = 12
+#: Words that are compared at a time, and the share of them that must be equal.
 OVERLAP = 20
 MIN_EQUAL = 0.75
 MOST_BROADCAST_SEEDS = 1_000_000
@@ -38,48 +38,67 @@ def word_hashes(text: str) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def with_seeds(texts: DataFrame, step: int) -> DataFrame:
-    """A row for every mask at every ``step``-th word of column ``words``: ``at`` and ``seed``.
+def with_seeds(texts: DataFrame) -> DataFrame:
+    """A row for every mask at every word of column ``words``: ``at`` and ``seed``.
 
     Positions are generated first and hashed as plain rows, which Spark compiles; it would
     interpret the same hashes inside an array function. The outer form keeps Spark from filtering on the
-    size of the generated array beforehand, which would compute the words twice."""
-    starts = F.when(F.size("words") >= SPAN, F.sequence(F.lit(0), F.size("words") - SPAN, F.lit(step)))
+    size of the generated array beforehand, which would compute the words twice. Long masks reach past the
+    last word, where they hash fewer words; the comparison sorts such hits out."""
+    starts = F.when(F.size("words") >= SHORTEST, F.sequence(F.lit(0), F.size("words") - len(MASKS[0])))
     placed = texts.withColumn("at", F.explode_outer(starts)).where("at is not null")
     under = lambda mask: [F.get("words", F.col("at") + i) for i, counts in enumerate(mask) if counts == "1"]
-    return placed.withColumn("seed", F.explode(F.array(*[F.xxhash64(F.lit(mask), *under(mask)) for mask in MASKS])))
+    return placed.withColumn("seed", F.explode(F.array(*[F.xxhash64(F.lit(k), *under(mask)) for k, mask in enumerate(MASKS)])))
 
 
 def benchmark_seeds(benchmark: DataFrame) -> DataFrame:
-    """``seed``, and for each the item, the stretch of item words to compare and how far before the window it starts."""
+    """``seed``, and for each the item, the item words to compare (``expected``, with the key ``stretch``) and how far
+    before the window they start.
+
+    They hold every run of ``OVERLAP`` words around the window. Windows that start near each other share them."""
     items = benchmark.where("item_id is not null").select("item_id", word_hashes("text").alias("words")).distinct()
-    start = F.greatest(F.lit(0), F.least(F.col("at") - (OVERLAP - SPAN) // 2, F.size("words") - OVERLAP))
-    return with_seeds(items, 1).select("item_id", "seed", (F.col("at") - start).alias("before"),
-                                       F.slice("words", start + 1, OVERLAP).alias("expected"))
+    first = F.col("at") - F.col("at") % OVERLAP
+    start = F.greatest(F.lit(0), first - (OVERLAP - len(MASKS[0])))
+    return (with_seeds(items).select("item_id", "seed", (F.col("at") - start).alias("before"),
+                                     F.slice("words", start + 1, first + 2 * OVERLAP - start).alias("expected"))
+            .withColumn("stretch", F.xxhash64("item_id", "expected")))
+
+
+def holds_passage() -> Column:
+    """Whether enough words are equal in any run of ``OVERLAP`` words of ``expected`` (or all of them, if fewer).
+
+    Its first word stands at ``shift`` in ``around``."""
+    equal = F.zip_with("expected", F.sequence(F.lit(0), F.size("expected") - 1),
+                       lambda word, i: F.get("around", F.col("shift") + i) == word)
+    length = F.least(F.lit(OVERLAP), F.size("expected"))
+    enough = lambda run: F.size(F.filter(run, lambda same: same)) >= F.ceil(MIN_EQUAL * length)
+    return with_value(equal, lambda equal: F.exists(F.sequence(F.lit(0), F.size(equal) - length),
+                                                    lambda first: enough(F.slice(equal, first + 1, length))))
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with ``benchmark_items``: the items of which each document holds a passage (empty if none)."""
     sought = materialize(benchmark_seeds(benchmark), "seeds")
-    small = sought.count() <= MOST_BROADCAST_SEEDS
+    seeds = sought.select("seed", "stretch", "before").distinct()
+    stretches = sought.select("stretch", "item_id", "expected").distinct()
     hashed = docs.select(F.xxhash64("text").alias("text_hash"), word_hashes("text").alias("words"))
-    windows = with_seeds(hashed, DOCUMENT_STEP).select("text_hash", "at", "seed")
-    hits = (windows.join(F.broadcast(sought) if small else sought, "seed")
-            .select("text_hash", F.struct("item_id", (F.col("at") - F.col("before")).alias("start"), "expected").alias("hit"))
-            .groupBy("text_hash").agg(F.collect_set("hit").alias("hits")))
-
-    def holds(words: Column, hit: Column) -> Column:
-        equal = F.zip_with(hit["expected"], F.sequence(F.lit(0), F.size(hit["expected"]) - 1),
-                           lambda word, i: F.get(words, hit["start"] + i) == word)
-        return F.size(F.filter(equal, lambda same: same)) >= F.ceil(MIN_EQUAL * F.size(hit["expected"]))
-
-    verified = with_value(word_hashes("doc.text"), lambda words: F.filter("hits", lambda hit: holds(words, hit)))
-    items = F.array_sort(F.array_distinct(F.transform(verified, lambda hit: hit["item_id"])))
-    found = F.when(F.col("hits").isNotNull(), items).otherwise(F.array().cast("array<bigint>"))
+    start = (F.col("at") - F.col("before")).alias("start")
+    if sought.count() <= MOST_BROADCAST_SEEDS:
+        hits = (with_seeds(hashed).join(F.broadcast(seeds), "seed").select("text_hash", "words", "stretch", start)
+                .join(F.broadcast(stretches), "stretch"))
+    else:  # windows are shuffled, so they go without the words of their text
+        hits = (with_seeds(hashed).select("text_hash", "at", "seed").join(seeds, "seed")
+                .select("text_hash", "stretch", start).distinct().join(stretches, "stretch").join(hashed, "text_hash"))
+    around = F.slice("words", F.greatest(F.col("start"), F.lit(0)) + 1, F.size("expected"))
+    hits = hits.select("text_hash", "item_id", "expected", around.alias("around"), F.least("start", F.lit(0)).alias("shift"))
+    # Not a filter: Spark would make that a condition of the join, which it then no longer compiles.
+    found = (hits.groupBy("text_hash").agg(F.collect_set(F.when(holds_passage(), F.col("item_id"))).alias("items"))
+             .where(F.size("items") > 0).select("text_hash", F.array_sort("items").alias("items")))
     # Written, so that the join is one that Spark can split where a text has very many copies.
     return (docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("text_hash"))
-            .join(materialize(hits, "hits"), "text_hash", "left")
-            .select(F.col("doc").withField("benchmark_items", found).alias("doc")).select("doc.*"))
+            .join(materialize(found, "found"), "text_hash", "left")
+            .select(F.col("doc").withField("benchmark_items", F.coalesce("items", F.array().cast("array<bigint>"))).alias("doc"))
+            .select("doc.*"))
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
