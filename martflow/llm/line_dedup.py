@@ -1,11 +1,11 @@
 """Remove lines that many sites repeat: notices, licences, navigation.
 
-Each line hash gets a HyperLogLog sketch of the sites that carry it. Sketches merge by
-aggregation, so a line on a third of all pages is summed up before it is shuffled.
-Estimates near the threshold are replaced by exact counts of distinct sites.
+Each line hash gets HyperLogLog sketches of the sites and of the different texts that carry
+it. Sketches merge by aggregation, so a line on a third of all pages is summed up before it
+is shuffled. Estimates near the threshold are replaced by exact counts.
 
-Equal texts count as one page of one site, so copies of an article do not turn its lines
-into boilerplate. The document with the smallest ``doc_id`` keeps its line: no
+A line goes only if both counts reach the threshold, so copies of an article do not turn its
+lines into boilerplate, however many sites hold them. The document with the smallest ``doc_id`` keeps its line: no
 content is lost altogether. Only DataFrame functions are used.
 
 Defined cases: lines are compared without surrounding white space, and blank lines stay;
@@ -36,33 +36,33 @@ def lines_of(text: Column) -> Column:
 
 
 def site_lines(docs: DataFrame) -> DataFrame:
-    """One row for each line hash of each distinct text: ``line``, ``text_hash``, its site and smallest ``doc_id``."""
+    """One row for each line hash of each distinct text on each site: ``line``, ``text_hash``, ``site`` and smallest ``doc_id``."""
     hashes = F.array_distinct(F.transform(F.filter(lines_of(F.col("text")), lambda line: F.trim(line) != ""), line_hash))
     return (docs.select("doc_id", F.col("source").alias("site"), F.xxhash64("text").alias("text_hash"),
                         F.explode_outer(hashes).alias("line"))
             .where("line is not null")
-            .groupBy("line", "text_hash").agg(F.min("site").alias("site"), F.min("doc_id").alias("doc_id")))
+            .groupBy("line", "text_hash", "site").agg(F.min("doc_id").alias("doc_id")))
 
 
 def boilerplate(lines: DataFrame, min_sites: int) -> DataFrame:
-    """Lines on at least ``min_sites`` distinct sites, with the smallest document that has each."""
-    spread = (lines.groupBy("line").agg(F.hll_sketch_agg("site", SKETCH_BITS).alias("sites"),
+    """Lines on at least ``min_sites`` distinct sites and in as many distinct texts, with the smallest document that has each."""
+    estimate = lambda column: F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_BITS))
+    spread = (lines.groupBy("line").agg(F.least(estimate("site"), estimate("text_hash")).alias("estimate"),
                                         F.min("doc_id").alias("first_doc"))
-              .select("line", "first_doc", F.hll_sketch_estimate("sites").alias("estimate"))
               .where(F.col("estimate") >= min_sites * (1 - ESTIMATE_ERROR) - 1))
     spread = materialize(spread, "spread")
     near = F.col("estimate") <= min_sites * (1 + ESTIMATE_ERROR) + 1
-    exact = (lines.join(spread.where(near), "line").groupBy("line", "first_doc", "site").agg(F.lit(1).alias("one"))
-             .groupBy("line", "first_doc").agg(F.count("site").alias("n_sites"))
-             .where(F.col("n_sites") >= min_sites))
+    exact = (lines.join(spread.where(near), "line").groupBy("line", "first_doc")
+             .agg(F.least(F.count_distinct("site"), F.count_distinct("text_hash")).alias("n"))
+             .where(F.col("n") >= min_sites))
     return spread.where(~near).select("line", "first_doc").unionByName(exact.select("line", "first_doc"))
 
 
 def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """``docs`` without the lines found on ``min_sites`` sites or more, and ``n_removed_lines``."""
+    """``docs`` without the lines found on ``min_sites`` sites or more and in as many texts, and ``n_removed_lines``."""
     lines = materialize(site_lines(docs), "lines")
     removed = (lines.select("line", "text_hash").join(materialize(boilerplate(lines, min_sites), "boilerplate"), "line")
-               .groupBy("text_hash").agg(F.collect_list(F.struct("line", "first_doc")).alias("removed")))
+               .groupBy("text_hash").agg(F.collect_set(F.struct("line", "first_doc")).alias("removed")))
     # ``removed`` is written, so that the join is one that Spark can split where a text has very many copies.
     old = lines_of(F.col("doc.text"))
     here = F.filter("removed", lambda r: ~r["first_doc"].eqNullSafe(F.col("doc.doc_id")))

@@ -19,6 +19,17 @@ def test_lines_on_many_sites_go_from_all_but_the_first_document(spark):
         assert r.n_removed_lines == original.count("\n") + 1 - len(expected)
 
 
+def test_sites_and_texts_are_counted_apart(spark):
+    """Every text also stands on one site that holds copies of all; a line must reach both thresholds."""
+    rows = []
+    for i in range(12):
+        text = f"page {i}\nnotice" + "\nfew texts" * (i < 9)
+        rows += [(len(rows) + k, site, text) for k, site in enumerate(("a copy of all", f"site{i}", f"mirror{i}"))]
+    rows += [(100 + i, f"site{i % 9}", f"story {i}\nfew sites") for i in range(30)]
+    out = {r.doc_id: r.text for r in remove_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
+    assert out == {i: text.replace("\nnotice", "") if i else text for i, _, text in rows}
+
+
 def test_odd_rows(odd_docs, no_docs):
     before = {(r.doc_id, r.text) for r in odd_docs.collect()}
     assert {(r.doc_id, r.text) for r in remove_boilerplate(odd_docs).collect()} == before
