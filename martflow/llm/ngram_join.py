@@ -4,6 +4,7 @@
    follow from the wanted recall at the threshold (:func:`choose_bands`).
 2. Equal texts count once. Texts that agree in a band are linked to the smallest of
    them, and a link is kept if all MinHash values together do not speak against it.
+   If they do for any text of a band, all texts of that band are compared with each other.
    Linked texts form families: the sets within which pairs are worth verifying.
 3. Every pair within a family is verified on the full n-gram sets. A family that is
    large in texts or bytes is dealt over blocks, and each pair of blocks is a group
@@ -97,17 +98,56 @@ def signatures(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
     return keyed.mapInArrow(run, "doc_id bigint, node bigint, n_bytes bigint, bands array<bigint>, sketch binary")
 
 
-def _plausible(links: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """Links whose texts agree in at least the share ``least`` of all MinHash values."""
+def _compared(links: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """``links`` with ``alike``: whether both texts agree in at least the share ``least`` of all MinHash values."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(len(batch), -1)
-                        for c in ("sketch_a", "sketch_b"))
-                yield batch.select(["a", "b"]).filter(pa.array((a == b).mean(axis=1) >= least))
+                a, b = (_sketches(batch.column(c)) for c in ("sketch_a", "sketch_b"))
+                yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array((a == b).mean(axis=1) >= least)],
+                                                 names=["a", "b", "alike"])
 
     side = lambda end: texts.select(F.col("node").alias(end), F.col("sketch").alias(f"sketch_{end}"))
-    return links.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a bigint, b bigint")
+    return links.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a bigint, b bigint, alike boolean")
+
+
+def _sketches(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+
+
+def _linker(least: float):
+    """Links that join all texts of a group which reach each other through texts that are alike."""
+    def run(group: pa.Table) -> pa.Table:
+        node, sketch = group["node"].to_numpy(), _sketches(group["sketch"])
+        a, b, left, reached = [], [], np.arange(len(node)), []
+        while len(left):
+            if not reached:
+                reached, left = [left[0]], left[1:]
+            at = reached.pop()
+            alike = (sketch[left] == sketch[at]).mean(axis=1) >= least
+            a.append(node[left[alike]])
+            b.append(np.full(alike.sum(), node[at]))
+            reached += left[alike].tolist()
+            left = left[~alike]
+        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+    return run
+
+
+def plausible_links(texts: DataFrame, least: float) -> DataFrame:
+    """Links (``a``, ``b``) that join any two texts which agree in a band and in the share ``least`` of all MinHash values."""
+    banded = texts.select("node", F.explode("bands").alias("band"))
+    hubs = banded.groupBy("band").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1")
+    agreeing = materialize(banded.join(hubs, "band").select("band", "n", F.col("node").alias("a"), "b"), "agreeing")
+    links = materialize(_compared(agreeing.where("a <> b").select("a", "b").distinct(), texts, least), "compared")
+    mixed = agreeing.where("n > 2").join(links.where("not alike"), ["a", "b"]).select("band").distinct()
+    blocks = F.ceil(F.col("n") / BLOCK_TEXTS).cast("int")
+    placed = (agreeing.join(mixed, "band").select("band", F.col("a").alias("node"), blocks.alias("blocks"))
+              .withColumn("block", F.pmod(F.xxhash64("node", F.lit(1)), "blocks").cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .select("band", F.least("block", "other").alias("lo"), F.greatest("block", "other").alias("hi"), "node"))
+    within = (placed.join(texts.select("node", "sketch"), "node").groupBy("band", "lo", "hi")
+              .applyInArrow(_linker(least), "a bigint, b bigint"))
+    return links.where("alike").select("a", "b").unionByName(within)
 
 
 def _common_grams(owner: np.ndarray, grams: np.ndarray, texts: int) -> np.ndarray:
@@ -190,10 +230,7 @@ def similar_documents(docs: DataFrame, n: int = NGRAM, threshold: float = THRESH
         F.min("doc_id").alias("first_doc"), F.count("*").alias("copies"), F.min("n_bytes").alias("n_bytes"),
         F.min("bands").alias("bands"), F.min("sketch").alias("sketch")), "texts")
 
-    banded = texts.select("node", F.explode("bands").alias("band"))
-    hubs = banded.groupBy("band").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-    agreeing = (banded.join(hubs, "band").where("node <> b").select(F.col("node").alias("a"), "b").distinct())
-    families = materialize(components(_plausible(agreeing, texts, threshold - ESTIMATE_MARGIN)), "families")
+    families = materialize(components(plausible_links(texts, threshold - ESTIMATE_MARGIN)), "families")
 
     verified = materialize(verified_links(docs, texts, families, n, threshold), "links")
     links = verified.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))

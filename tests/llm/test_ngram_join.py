@@ -4,7 +4,7 @@ import pytest
 
 from martflow.llm import ngram_join
 from martflow.llm.components import components
-from martflow.llm.ngram_join import choose_bands, similar_documents
+from martflow.llm.ngram_join import choose_bands, plausible_links, similar_documents
 
 
 def grams(text):
@@ -51,6 +51,15 @@ def test_chains_and_large_groups(spark, monkeypatch, block):
     assert found(spark.createDataFrame(rows, "doc_id long, text string")) == brute_force(rows)
 
 
+@pytest.mark.parametrize("block", [1000, 2])
+def test_similar_texts_are_linked_although_the_smallest_of_their_band_is_unlike_them(spark, monkeypatch, block):
+    monkeypatch.setattr(ngram_join, "BLOCK_TEXTS", block)
+    kinds = {1: b"a", 2: b"b", 3: b"c", 4: b"b", 5: b"c", 6: b"b", 7: b"a"}
+    texts = spark.createDataFrame([(node, [50], bytearray(kind * 20)) for node, kind in kinds.items()],
+                                  "node long, bands array<long>, sketch binary")
+    assert dict(map(tuple, components(plausible_links(texts, 0.55)).collect())) == {1: 1, 7: 1, 2: 2, 4: 2, 6: 2, 3: 3, 5: 3}
+
+
 def test_bands_reach_the_wanted_recall():
     bands, rows = choose_bands(0.8, 0.999)
     assert 1 - (1 - 0.8 ** rows) ** bands >= 0.999
