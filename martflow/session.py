@@ -22,6 +22,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martflow.sources import fs
+
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -97,3 +99,25 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = work_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+class WrittenTables:
+    """Tables that one job writes on its way and takes away once a later one stands in for them."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: dict[int, tuple[DataFrame, str]] = {}
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """As :func:`materialize`; the table can be removed later."""
+        path = work_dir(self.spark, name)
+        df.write.mode("overwrite").parquet(path)
+        table = self.spark.read.parquet(path)
+        self.paths[id(table)] = table, path
+        return table
+
+    def remove(self, *tables: DataFrame) -> None:
+        """Delete ``tables`` that :meth:`write` returned; nothing that is still to run may read them. Others stay."""
+        for table in tables:
+            if id(table) in self.paths:
+                fs.delete(self.spark, self.paths.pop(id(table))[1])

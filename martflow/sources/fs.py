@@ -30,6 +30,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def parent_and_name(path: str) -> tuple[str, str]:
     head, _, tail = path.rstrip("/").rpartition("/")
     return head, tail
