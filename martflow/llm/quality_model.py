@@ -118,7 +118,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_sample: int = MAX_SAMPLE) -> Fac
     sample = labelled_sample(docs, labels, "quality", max_sample).select(
         F.col("doc_id").cast("long"), F.col("quality").cast("int"), "text", "length")
     rows, label = collect_rows(sample.mapInArrow(run, "doc_id bigint, label int, at array<int>, value array<float>"))
-    return fit_machine(rows, label.to_numpy() == 1)
+    return fit_machine(rows, label == 1)
 
 
 def score(docs: DataFrame, model: FactorisationMachine) -> DataFrame:

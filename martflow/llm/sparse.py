@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +29,15 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
-def collect_rows(sample: DataFrame) -> tuple[list[Row], pd.Series]:
-    """Feature rows (``at``, ``value``) and ``label`` of a bounded sample, in an order that does not depend on the run."""
-    rows = sample.toPandas().sort_values("doc_id")
-    return list(zip(rows["at"], rows["value"])), rows["label"].copy()
+def collect_rows(sample: DataFrame) -> tuple[list[Row], np.ndarray]:
+    """Feature rows (``at``, ``value``) and ``label`` of a bounded sample, in an order that does not depend on the run.
+
+    The rows are slices of two flat arrays, whatever the session's Arrow settings are."""
+    table = sample.toArrow().sort_by("doc_id").combine_chunks()
+
+    def slices(name: str) -> list[np.ndarray]:
+        lists = table[name].combine_chunks()
+        flat, bounds = lists.values.to_numpy(), lists.offsets.to_numpy()
+        return [flat[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+
+    return list(zip(slices("at"), slices("value"))), table["label"].to_numpy()
