@@ -46,9 +46,13 @@ def character_ngrams(texts: list[str | None], letters: np.ndarray) -> tuple[np.n
     keep[1:] = (point[1:] != 32) | (point[:-1] != 32)
     keep[bounds[:-1]] = True
     bounds = np.concatenate([[0], np.cumsum(keep)])[bounds]
-    point = np.concatenate([point[keep], np.zeros(2, np.uint32)])
-    two = point[:-2] * np.uint32(0x9E3779B1) + point[1:-1] * np.uint32(0x85EBCA77)
-    three = two * np.uint32(0xC2B2AE3D) + point[2:] * np.uint32(0x27D4EB2F)
+    point = point[keep]
+    following = np.append(point[1:], np.uint32(0))
+    following[bounds[1:] - 1] = 0  # nothing follows the last character of a text
+    second = np.append(following[1:], np.uint32(0))
+    second[bounds[1:] - 1] = 0
+    two = point * np.uint32(0x9E3779B1) + following * np.uint32(0x85EBCA77)
+    three = two * np.uint32(0xC2B2AE3D) + second * np.uint32(0x27D4EB2F)
     grams = np.empty(2 * len(two), np.int64)
     grams[0::2], grams[1::2] = two >> np.uint32(17), three >> np.uint32(17)
     return grams, 2 * bounds

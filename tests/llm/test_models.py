@@ -2,7 +2,7 @@
 
 import random
 
-from martflow.llm.language_id import fit, predict
+from martflow.llm.language_id import character_ngrams, fit, letter_table, predict
 from martflow.llm import quality_model
 
 SYLLABLES = {"aa": ["lo", "ri", "mu", "ta"], "bb": ["sch", "ung", "ein", "ich"], "cc": ["eau", "oux", "tion", "é"]}
@@ -42,3 +42,12 @@ def test_quality_of_new_texts(spark, odd_docs, no_docs):
     assert quality_model.score(odd, model).count() == odd_docs.count()
     empty = quality_model.fit(docs.limit(0).drop("quality"), docs.limit(0).select("doc_id", "quality"))
     assert {r.score for r in quality_model.score(odd, empty).collect()} == {0.5}
+
+
+def test_language_does_not_depend_on_other_texts():
+    letters = letter_table()
+    alone = character_ngrams(["de"], letters)[0].tolist()
+    for texts in (["de", "xyz"], ["de", None], ["q", "de"], ["", "de", "a b"]):
+        grams, bounds = character_ngrams(texts, letters)
+        at = texts.index("de")
+        assert grams[bounds[at]:bounds[at + 1]].tolist() == alone
