@@ -213,41 +213,40 @@ def dim_product_type1(v: ValidationResult, current: DataFrame | None = None) ->
                     F.col(LOAD_TS).alias("load_ts")))
 
 
-def fact_orders_insert_only(v: ValidationResult, dim_c: DataFrame, current: DataFrame | None = None) -> DataFrame:
-    """Order headers inserted once, with the amount validated in the inserting run."""
+def fact_orders_insert_only(v: ValidationResult, dim_c: DataFrame) -> DataFrame:
+    """Order headers with the amount validated in the run that inserted them, and that run."""
     new = _inserted(v, "orders").select("order_id", "customer_id", "order_date", "total_amount", RUN)
     new = version_at(new, "customer_id", RUN, dim_c, "customer_id", ["customer_sk"])
-    out = new.where(F.col("customer_sk").isNotNull()).select(
-        "order_id", "customer_sk", "order_date", "total_amount", F.col("order_date").alias("order_day"))
-    return out if current is None else current.unionByName(out)
+    return new.where(F.col("customer_sk").isNotNull()).select(
+        "order_id", "customer_sk", "order_date", "total_amount", F.col("order_date").alias("order_day"), RUN)
 
 
-def _price_intervals(v: ValidationResult) -> DataFrame:
-    """Validated price of each product per interval of runs."""
-    return intervals(v.history("products").select("product_id", RUN, "price"), "product_id", RUN)
+def price_intervals(products: DataFrame) -> DataFrame:
+    """Validated price of each product per interval of runs, from the product history."""
+    return intervals(products.select("product_id", RUN, "price"), "product_id", RUN)
 
 
-def fact_order_items_first_price(v: ValidationResult, dim_t1: DataFrame,
-                                 current: DataFrame | None = None) -> DataFrame:
-    """Order items inserted once, priced at the product price current in the inserting run."""
+def fact_order_items_first_price(v: ValidationResult, dim_t1: DataFrame, products: DataFrame | None = None) -> DataFrame:
+    """Order items priced at the product price current in the run that inserted them, and that run.
+
+    ``products`` is the whole product history, if ``v`` has only a later part of it."""
     new = _inserted(v, "order_items").select("order_item_id", "order_id", "product_id", "quantity", RUN)
-    new = version_at(new, "product_id", RUN, _price_intervals(v), "product_id", ["price"])
-    out = (new.join(dim_t1.select("product_id", "product_sk"), "product_id", "inner")
-           .where(F.col("price").isNotNull())
-           .select("order_item_id", "order_id", "product_sk", "quantity",
-                   (F.col("quantity") * F.col("price")).cast("decimal(12,2)").alias("item_total")))
-    return out if current is None else current.unionByName(out)
+    prices = price_intervals(v.history("products") if products is None else products)
+    new = version_at(new, "product_id", RUN, prices, "product_id", ["price"])
+    return (new.join(dim_t1.select("product_id", "product_sk"), "product_id", "inner")
+            .where(F.col("price").isNotNull())
+            .select("order_item_id", "order_id", "product_sk", "quantity",
+                    (F.col("quantity") * F.col("price")).cast("decimal(12,2)").alias("item_total"), RUN))
 
 
-def fact_user_activity_dated(v: ValidationResult, dim_c: DataFrame, current: DataFrame | None = None) -> DataFrame:
-    """Activity inserted once, with its calendar date and the customer version current then."""
+def fact_user_activity_dated(v: ValidationResult, dim_c: DataFrame) -> DataFrame:
+    """Activity with its calendar date and the customer version current in the run that inserted it, and that run."""
     new = _inserted(v, "user_activity").select("activity_id", "customer_id", "activity_type",
                                                "activity_time", RUN)
     new = version_at(new, "customer_id", RUN, dim_c, "customer_id", ["customer_sk"])
-    out = new.where(F.col("customer_sk").isNotNull()).select(
+    return new.where(F.col("customer_sk").isNotNull()).select(
         "activity_id", "customer_sk", "activity_type", "activity_time",
-        F.to_date("activity_time").alias("activity_date"))
-    return out if current is None else current.unionByName(out)
+        F.to_date("activity_time").alias("activity_date"), RUN)
 
 
 def customer_360(dim_c: DataFrame, orders: DataFrame, activity: DataFrame, as_of: str) -> DataFrame:

@@ -26,7 +26,7 @@ validated by earlier batches and ``raw`` the rows that arrived since.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -74,16 +74,23 @@ class ValidationResult:
     feeds: dict[str, FeedResult]
     stored_runs: DataFrame | None = None   # runs of all batches, when the history comes from storage
 
-    def runs(self) -> DataFrame:
-        """Every run that had rows in any feed."""
-        if self.stored_runs is not None:
+    def runs(self, *feeds: str) -> DataFrame:
+        """Every run that had rows in any feed, or in one of ``feeds``."""
+        if self.stored_runs is not None and not feeds:
             return self.stored_runs
         out = None
-        for fr in self.feeds.values():
+        for fr in [self.feeds[name] for name in feeds or self.feeds]:
             runs = fr.labelled.select(RUN).distinct()
             out = runs if out is None else out.unionByName(runs)
         return out.distinct()
 
+    def since(self, run: datetime | None) -> ValidationResult:
+        """The same tables with only the history after ``run``."""
+        if run is None:
+            return self
+        return ValidationResult({name: replace(fr, history=fr.history.where(F.col(RUN) > F.lit(run)))
+                                 for name, fr in self.feeds.items()}, self.stored_runs)
+
     def table(self, name: str) -> DataFrame:
         return self.feeds[name].table
 

@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from martflow.feeds import BY_NAME
 from martflow.functions.columns import mask_initial
 from martflow.plans import analytics, anomalies, curated, kpis, reports
+from martflow.plans import customer_360 as customer_360_job
 from martflow.plans.warehouse import Warehouse
 from martflow.plans.anomaly_runs import hits_per_run
+from martflow.plans.validation import RUN
+from martflow.session import work_dir
 from martflow.sources import landing
 from martflow.sources.feeds import read_feeds, read_landed_lines
 
@@ -184,17 +187,17 @@ def dim_product_type1(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_orders_insert_only(spark: SparkSession, root: str) -> DataFrame:
     """Order headers inserted once, keeping the amount first validated."""
-    return Warehouse.for_tables(spark, root, "orders").fact_orders
+    return Warehouse.for_tables(spark, root, "orders").fact_orders.drop(RUN)
 
 
 def fact_order_items_first_price(spark: SparkSession, root: str) -> DataFrame:
     """Order items inserted once, priced at the product price of their first load."""
-    return Warehouse.for_tables(spark, root, "order_items").fact_order_items
+    return Warehouse.for_tables(spark, root, "order_items").fact_order_items.drop(RUN)
 
 
 def fact_user_activity_dated(spark: SparkSession, root: str) -> DataFrame:
     """Activity inserted once, with its calendar date."""
-    return Warehouse.for_tables(spark, root, "user_activity").fact_user_activity
+    return Warehouse.for_tables(spark, root, "user_activity").fact_user_activity.drop(RUN)
 
 
 def customer_360(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
@@ -203,6 +206,11 @@ def customer_360(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFram
     return curated.customer_360(wh.dim_customer, wh.fact_orders, wh.fact_user_activity, as_of)
 
 
+def customer_360_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The customer-360 job over all runs: what each added to the stored tables, and the totals after it."""
+    return customer_360_job.refresh(Warehouse.open(spark, root).validated, spark, work_dir(spark, "customer-360"))
+
+
 def customer_change_log(spark: SparkSession, root: str) -> DataFrame:
     """Every recorded change of a customer's name or city, from the type-2 history."""
     return reports.customer_change_log(Warehouse.open(spark, root).dim_customer)
