@@ -1,7 +1,14 @@
-from martflow.llm.line_dedup import remove_boilerplate
+import pytest
 
+from martflow.llm import line_dedup
 
-def test_lines_on_many_sites_go_from_all_but_the_first_document(spark):
+
+@pytest.fixture(params=[10_000, -1], ids=["lines sent to the tasks", "lines joined"])
+def remove_boilerplate(request):
+    return lambda docs: line_dedup.remove_boilerplate(docs, max_listed=request.param)
+
+
+def test_lines_on_many_sites_go_from_all_but_the_first_document(spark, remove_boilerplate):
     """``limit`` lines stand on exactly as many sites as the threshold, ``below`` lines on one fewer."""
     rows = []
     for i in range(60):
@@ -19,7 +26,7 @@ def test_lines_on_many_sites_go_from_all_but_the_first_document(spark):
         assert r.n_removed_lines == original.count("\n") + 1 - len(expected)
 
 
-def test_sites_and_texts_are_counted_apart(spark):
+def test_sites_and_texts_are_counted_apart(spark, remove_boilerplate):
     """Every text also stands on one site that holds copies of all; a line must reach both thresholds."""
     rows = []
     for i in range(12):
@@ -30,7 +37,7 @@ def test_sites_and_texts_are_counted_apart(spark):
     assert out == {i: text.replace("\nnotice", "") if i else text for i, _, text in rows}
 
 
-def test_odd_rows(odd_docs, no_docs):
+def test_odd_rows(odd_docs, no_docs, remove_boilerplate):
     before = {(r.doc_id, r.text) for r in odd_docs.collect()}
     assert {(r.doc_id, r.text) for r in remove_boilerplate(odd_docs).collect()} == before
     assert remove_boilerplate(no_docs).count() == 0
