@@ -12,17 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martflow.functions.columns import run_date
 from martflow.operators.stored import BATCH, BUCKETS, StoredTable, bucket_of
 from martflow.plans import curated
 from martflow.plans.validation import RUN, ValidationResult
+from martflow.session import materialize
 from martflow.sources import fs
 
 KEYS = {"dim_customer": "customer_id", "dim_product": "product_id", "fact_orders": "order_id",
         "fact_order_items": "order_item_id", "fact_user_activity": "activity_id"}
-REPORT_COLUMNS = ("run_start", "customer_versions_added", "products_added", "orders_added", "items_added",
-                  "activities_added", "customers", "total_orders", "total_spend", "total_activities")
 SPEND = "decimal(22,2)"
+REPORT = {"run_start": "timestamp_ntz", "customer_versions_added": "bigint", "products_added": "bigint",
+          "orders_added": "bigint", "items_added": "bigint", "activities_added": "bigint", "customers": "bigint",
+          "total_orders": "bigint", "total_spend": SPEND, "total_activities": "bigint"}
 
 
 def stored_tables(spark: SparkSession, base: str, buckets: int = BUCKETS) -> dict[str, StoredTable]:
@@ -45,36 +46,38 @@ def refresh(v: ValidationResult, spark: SparkSession, base: str, buckets: int =
     done = previous = None
     if reports is not None:
         done, previous = reports.agg(F.max("run_start"), F.max(BATCH)).first()
-    runs = v.runs() if done is None else v.runs().where(F.col(RUN) > F.lit(done))
+    runs = materialize(v.runs(), "runs")
     last_run = runs.agg(F.max(RUN)).first()[0]
-    if last_run is None:
-        return reports.select(*REPORT_COLUMNS)
+    if last_run is None or (done is not None and last_run <= done):
+        return spark.createDataFrame([], ", ".join(map(" ".join, REPORT.items()))) if reports is None else reports.select(*REPORT)
     batch = 0 if previous is None else previous + 1
     recent = v.since(done)
 
     def current(name: str, feed: str) -> DataFrame | None:
         return tables[name].read(previous, tables[name].parts_of(recent.history(feed)))
 
-    tables["dim_customer"].replace(curated.dim_customer(recent, current("dim_customer", "customers")), batch, previous)
-    tables["dim_product"].replace(curated.dim_product_type1(recent, current("dim_product", "products")), batch, previous)
-    dim_c, dim_p = tables["dim_customer"].read(batch), tables["dim_product"].read(batch)
-    if dim_c is None or dim_p is None:
-        dim_c = curated.dim_customer(v) if dim_c is None else dim_c
-        dim_p = curated.dim_product_type1(v) if dim_p is None else dim_p
+    def now(name: str, rows: DataFrame) -> DataFrame:
+        stored = tables[name].read(batch)
+        return rows if stored is None else stored  # without files, the new rows were none
+
+    dim_c = curated.dim_customer(recent, current("dim_customer", "customers"))
+    dim_p = curated.dim_product_type1(recent, current("dim_product", "products"))
+    tables["dim_customer"].replace(dim_c, batch, previous)
+    tables["dim_product"].replace(dim_p, batch, previous)
+    dim_c, dim_p = now("dim_customer", dim_c), now("dim_product", dim_p)
     facts = {"fact_orders": curated.fact_orders_insert_only(recent, dim_c),
              "fact_order_items": curated.fact_order_items_first_price(recent, dim_p, v.history("products")),
              "fact_user_activity": curated.fact_user_activity_dated(recent, dim_c)}
     for name, rows in facts.items():
         tables[name].insert_missing(rows, KEYS[name], batch, previous)
-        stored = tables[name].read(batch)
-        facts[name] = rows if stored is None else stored
+        facts[name] = now(name, rows)
     c360 = curated.customer_360(dim_c, facts["fact_orders"], facts["fact_user_activity"], str(last_run.date()))
     c360.write.mode("overwrite").parquet(f"{base}/customer_360/{BATCH}={batch}")
-    report = run_report(v.runs(), dim_c, v.history("products"), facts)
+    report = run_report(runs, dim_c, v.history("products"), facts)
     if done is not None:
         report = report.where(F.col("run_start") > F.lit(done))
     report.coalesce(1).write.mode("overwrite").parquet(f"{base}/reports/{BATCH}={batch}")
-    return read_reports(spark, base).select(*REPORT_COLUMNS)
+    return read_reports(spark, base).select(*REPORT)
 
 
 def run_report(runs: DataFrame, dim_c: DataFrame, products: DataFrame, facts: dict[str, DataFrame]) -> DataFrame:

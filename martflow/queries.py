@@ -8,15 +8,17 @@ runs are 5-minute windows of the load time, thresholds are the rule defaults.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martflow.feeds import BY_NAME
-from martflow.functions.columns import mask_initial
-from martflow.plans import analytics, anomalies, curated, kpis, reports
+from martflow.functions.columns import mask_initial, pct
+from martflow.operators.pairs import pairs_together
+from martflow.plans import analytics, anomalies, curated, kpis, recovery, reports, restatement
 from martflow.plans import customer_360 as customer_360_job
 from martflow.plans.warehouse import Warehouse
-from martflow.plans.anomaly_runs import hits_per_run
+from martflow.plans.anomaly_runs import episodes, hits_per_run
 from martflow.plans.validation import RUN
-from martflow.session import work_dir
+from martflow.session import materialize, work_dir
 from martflow.sources import landing
 from martflow.sources.feeds import read_feeds, read_landed_lines
 
@@ -78,6 +80,17 @@ def order_amount_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return reports.order_amount_reconciliation(wh.table("orders"), wh.table("order_items"), wh.table("products"))
 
 
+def reprocess_rejected_records(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, items and activity that were rejected only because their parent arrived later, added to the validated tables."""
+    v = Warehouse.open(spark, root).validated
+    tables = {name: v.table(name) for name in BY_NAME}
+    found = recovery.recover(recovery.rejected_rows(v), tables)
+    completed = recovery.with_recovered(tables, found)
+    for name in found:
+        materialize(completed[name], f"completed-{name}")
+    return recovery.recovery_report(found)
+
+
 # ---- raw feed reports ------------------------------------------------------------
 
 def raw_feed_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -144,6 +157,12 @@ def anomaly_hits_per_run(spark: SparkSession, root: str) -> DataFrame:
     return hits_per_run(validated, validated.runs())
 
 
+def anomaly_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Anomaly hits in consecutive runs as one episode each, so that an anomaly raises one alert."""
+    runs = Warehouse.open(spark, root).validated.runs()
+    return episodes(anomaly_hits_per_run(spark, root), runs)
+
+
 # ---- curated layer -----------------------------------------------------------------
 
 def dim_customer_history(spark: SparkSession, root: str) -> DataFrame:
@@ -316,6 +335,21 @@ def weekday_weekend_revenue(spark: SparkSession, root: str) -> DataFrame:
     return kpis.weekday_weekend_revenue(wh.fact_sales, wh.dim_date)
 
 
+def revenue_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's revenue as first reported and now, split into late sales and revaluation."""
+    wh = _sales(spark, root)
+    return restatement.revenue_restatement(wh.validated, wh.sales_keys, wh.fact_sales)
+
+
+def product_co_purchase_pairs(spark: SparkSession, root: str, min_orders: int = 3) -> DataFrame:
+    """Pairs of products in at least ``min_orders`` common orders, whatever the orders' size, with their support."""
+    items = Warehouse.for_tables(spark, root, "order_items").table("order_items").select("order_id", "product_id")
+    orders = items.agg(F.count_distinct("order_id").alias("orders"))
+    return (pairs_together(items, "order_id", "product_id", min_orders).crossJoin(F.broadcast(orders))
+            .select(F.col("a").alias("product_a"), F.col("b").alias("product_b"), F.col("together").alias("orders_together"),
+                    pct(F.col("together"), F.col("orders"), 4).alias("support_pct")))
+
+
 def engagement_rate(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 30) -> DataFrame:
     """Share of the current customer base with activity in the last ``days`` days."""
     wh = Warehouse.for_tables(spark, root, "user_activity")
@@ -420,7 +454,7 @@ def landed_file_inventory(spark: SparkSession, root: str) -> DataFrame:
 # ---- streaming jobs, run to completion over the current files -------------------------------
 
 def _run_stream(spark: SparkSession, name: str, start, read, source: DataFrame) -> DataFrame:
-    from martflow.session import work_dir
+    from martflow.session import materialize, work_dir
     base = work_dir(spark, name)
     out, checkpoint = f"{base}/out", f"{base}/checkpoint"
     query = start(source, out, checkpoint)
@@ -473,7 +507,7 @@ def load_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Run the scheduled refresh over every landed raw row and report the rows of each written table."""
-    from martflow.session import work_dir
+    from martflow.session import materialize, work_dir
     from martflow.streaming import refresh
     base = work_dir(spark, "refresh")
     paths = {f.name: f"{root}/{f.table}.parquet" for f in BY_NAME.values()}
