@@ -7,13 +7,17 @@ their markers, and table cells aligned in columns. Navigation, adverts and other
 visible parts are kept.
 
 Defined cases: a NULL or empty page gives an empty text; broken markup is read as
-far as it makes sense; nesting may be any depth; one output row per input row.
+far as it makes sense; one output row per input row. Nesting may be any depth, and time and
+output grow in proportion to the page: indentation ends at ``MOST_INDENT`` characters, cells of
+tables nested deeper than ``MOST_TABLES`` are lines of their own, and so are those of a row that
+would be nearly all padding.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from bisect import bisect
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
 from itertools import count, repeat
@@ -55,6 +59,10 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collap
 SPACE = re.compile(r"[ \t\n\r\f]+")
 #: Cells wider than this do not widen their column.
 MOST_ALIGNED = 60
+MOST_INDENT = 40
+MOST_TABLES = 6
+#: Places in a row of cells for each line of text in it, beyond which the cells are not laid side by side.
+MOST_PADDED = 50
 
 
 class Node:
@@ -82,30 +90,28 @@ class Node:
 
 def build_tree(html: str) -> Node:
     root = Node("html")
-    stack, opened = [root], Counter(["html"])
+    stack = [root]
+    opened: defaultdict[str, list[int]] = defaultdict(list)  # depths of the open elements of each tag
+
+    def innermost(tags: frozenset | set) -> int:
+        return max((opened[tag][-1] for tag in tags if opened[tag]), default=0)
 
     def close(depth: int) -> None:
         while len(stack) > depth:
-            opened[stack.pop().tag] -= 1
+            opened[stack.pop().tag].pop()
 
     def end_open(ended: frozenset | set, limits: set) -> None:
-        if not any(opened[tag] for tag in ended):
-            return
-        found = 0
-        for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth].tag in limits:
-                break
-            if stack[depth].tag in ended:
-                found = depth
-        if found:
-            close(found)
+        limit = innermost(limits)
+        inside = [depths[bisect(depths, limit)] for tag in ended if (depths := opened[tag]) and depths[-1] > limit]
+        if inside:
+            close(min(inside))
 
     def start(tag: str, attributes: str = "") -> None:
         node = Node(tag, attributes)
         stack[-1].children.append(node)
         if tag not in VOID:
+            opened[tag].append(len(stack))
             stack.append(node)
-            opened[tag] += 1
 
     at, size = 0, len(html)
     while at < size:
@@ -116,12 +122,8 @@ def build_tree(html: str) -> Node:
         elif tag := token["tag"]:
             tag = tag.lower()
             if token["end"]:
-                if opened[tag] and tag != "html":
-                    depth = len(stack) - 1
-                    while stack[depth].tag != tag and not (stack[depth].tag in CELL and tag not in ("table", "tr")):
-                        depth -= 1
-                    if stack[depth].tag == tag:
-                        close(depth)
+                if tag != "html" and opened[tag] and (tag in ("table", "tr") or opened[tag][-1] >= innermost(CELL)):
+                    close(opened[tag][-1])
                 continue
             if tag in ENDS:
                 end_open(*ENDS[tag])
@@ -143,9 +145,12 @@ class Flow:
         self.lines: list[str] = []
         self.parts: list[str] = []
         self.blank_before = False
-        self.indents: list[str] = []
+        self.indents = [""]
         self.marker = ""
 
+    def indent(self, more: str) -> None:
+        self.indents.append((self.indents[-1] + more)[:MOST_INDENT])
+
     def text(self, text: str) -> None:
         text = SPACE.sub(" ", text)
         if text[0] == " " and (not self.parts or self.parts[-1][-1:] in ("", " ")):
@@ -156,7 +161,7 @@ class Flow:
     def line(self, text: str) -> None:
         if self.blank_before and self.lines:
             self.lines.append("")
-        indent = "".join(self.indents)
+        indent = self.indents[-1]
         if self.marker:
             indent, self.marker = indent[:len(indent) - len(self.marker)] + self.marker, ""
         self.lines.append((indent + text).rstrip())
@@ -180,7 +185,12 @@ def table_lines(rows: list[list[tuple[list[str], int]]]) -> Iterator[str]:
                 widths[column] = max(widths[column], width)
             column += span
     for row in rows:
-        for i in range(max((len(lines) for lines, _ in row), default=0)):
+        height = max((len(lines) for lines, _ in row), default=0)
+        if height * len(row) > MOST_PADDED * (len(row) + sum(len(lines) for lines, _ in row)):
+            for lines, _ in row:
+                yield from lines
+            continue
+        for i in range(height):
             column, out = 0, []
             for lines, span in row:
                 width = sum(widths[c] for c in range(column, column + span)) + 2 * (span - 1)
@@ -233,9 +243,9 @@ def render(root: Node) -> str:
                 lists.append(markers(node))
             elif tag == "li":
                 flow.marker = next(lists[-1]) if lists else "- "
-                flow.indents.append(" " * len(flow.marker))
+                flow.indent(" " * len(flow.marker))
             elif tag == "dd" or tag == "blockquote":
-                flow.indents.append("  ")
+                flow.indent("  ")
             elif tag == "pre":
                 fixed += 1
                 if node.children and isinstance(node.children[0], str):
@@ -244,6 +254,8 @@ def render(root: Node) -> str:
                 tables.append([])
             elif tag == "tr" and tables:
                 tables[-1].append([])
+            elif tag in CELL and len(flows) > MOST_TABLES:
+                flow.end_line()
             elif tag in CELL and tables and tables[-1]:
                 flows.append(Flow())
                 cells.append(node)
@@ -262,7 +274,7 @@ def render(root: Node) -> str:
                 flow.end_line()
                 for line in table_lines(tables.pop()):
                     flow.line(line)
-            if tag in BLOCK:
+            if tag in BLOCK or tag in CELL and len(flows) > MOST_TABLES:
                 flow.end_line(tag in PARAGRAPH and not (tag in ("ul", "ol") and len(lists) > 1))
             if tag in ("ul", "ol"):
                 lists.pop()
