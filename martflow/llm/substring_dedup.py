@@ -1,43 +1,50 @@
 """Remove passages that documents repeat, word for word.
 
 A passage is a window of 20 words that also starts earlier: in a document with a smaller
-``doc_id``, or further up in the same one. Windows are found by doubling: windows of half
-the length are compared first, and only where those repeat is the full length compared.
+``doc_id``, or further up in the same one. Windows are found by doubling: runs of 5 words are
+compared first, where those repeat runs of 10 words, and where those repeat whole windows.
 The search ends as soon as no window is left.
 
-Texts are packed into blocks of a few megabytes, and the blocks are written once. For
-each length a block sends the hashes of its own distinct windows to tasks that each
-own a range of hashes, and gets one bit per hash back: eight bytes out and one bit
-in for a window, however often it occurs. A passage on a third of all pages is sent
-once per block. For half windows it is enough to send the smallest hash within each
-full window, since equal full windows have equal smallest halves.
+Texts are packed into blocks of a few megabytes, written once. For each length a block
+sends one row for each distinct run of its remaining windows, however often it occurs there,
+and Spark finds the runs that repeat. A shorter length needs only the smallest run
+within each window, since equal windows have equal smallest runs. So the rows of a length are
+at most the words of the input, and a passage on a third of all pages is one row a block.
 
 Defined cases: a NULL or empty text has no words; documents shorter than a window stay
 whole; a NULL ``doc_id`` counts as later than all others; rows that share a ``doc_id`` count as
-one document, so a repeated row does not remove the other. Windows are told apart by 64-bit hashes
-within ranges that a second hash chooses.
+one document, so a repeated row does not remove the other. Windows are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martflow.llm.words import Words, bound_batches, join_hashes, mix, pieces, split_words, window_hashes
+from martflow.llm.words import Words, bound_batches, pieces, split_words, window_hashes
 from martflow.session import materialize
 
 WINDOW = 20
+#: No shorter runs are compared: they repeat everywhere.
+SHORTEST = 5
 BLOCK_BYTES = 8 << 20
-BLOCKS_PER_RANGE = 8
 LAST = np.iinfo(np.int64).max
-MESSAGE = "hash_range int, block bigint, hashes binary, docs binary, starts binary"
+
+
+def shorter_lengths(window: int) -> list[int]:
+    """The lengths compared before whole windows, each about half of the next."""
+    lengths = []
+    while window >= 2 * SHORTEST:
+        window //= 2
+        lengths.insert(0, window)
+    return lengths
 
 
 def pack(docs: DataFrame) -> DataFrame:
@@ -71,158 +78,127 @@ class Block:
 
     def __init__(self, content: bytes, window: int):
         self.docs = pa.ipc.open_stream(content).read_all().combine_chunks()
-        self.window, self.half = window, window // 2
+        self.window = window
         self.texts = self.docs["text"].combine_chunks() if len(self.docs) else pa.array([], pa.string())
         self.words: Words = split_words(self.texts)
         self.hashes = self.words.hashes()
-        self.doc_id = pc.fill_null(self.docs["doc_id"], LAST).to_numpy()[self.words.text_of_word()]
-        self.start = np.arange(len(self.hashes)) - np.repeat(self.words.first[:-1], self.words.per_text())
         self.full = np.flatnonzero(self.words.left_in_text() >= window)
 
-    def smallest_halves(self) -> tuple[np.ndarray, np.ndarray]:
-        """The smallest hash of a half window within each full window, and where it stands."""
-        halves = window_hashes(self.hashes, self.half)
-        best, at = halves[self.full], self.full.copy()
-        for shift in range(1, self.window - self.half + 1):
-            other = halves[self.full + shift]
-            less = other < best
-            best[less] = other[less]
-            at[less] = self.full[less] + shift
-        return best, at
-
-    def half_candidates(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct smallest halves, which one each full window has, and which stand at two places in this block."""
-        best, at = self.smallest_halves()
-        distinct, index = np.unique(best, return_inverse=True)
-        low, high = np.full(len(distinct), len(self.hashes)), np.full(len(distinct), -1)
-        np.minimum.at(low, index, at)
-        np.maximum.at(high, index, at)
-        return distinct, index, low != high
-
-    def keep_repeated_halves(self, repeated: np.ndarray) -> None:
-        distinct, index, here = self.half_candidates()
-        self.full = self.full[(here | _answers(distinct, repeated))[index]]
-
-    def full_candidates(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct candidate windows, the first place of each, which one each candidate is, and which are not first."""
+    def smallest_runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The smallest hash of ``length`` words within each candidate, and where it first stands."""
+        runs = window_hashes(self.hashes, length)
+        at, seen, places = np.arange(len(runs)), 1, self.window - length + 1
+        while seen < places:
+            step = min(seen, places - seen)
+            left, right = at[:-step], at[step:]
+            at = np.where(runs[right] < runs[left], right, left)
+            seen += step
+        at = at[self.full]
+        return runs[at], at
+
+    def distinct_runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct smallest runs of all candidates, and which of them stand at two places."""
+        hashes, at = self.smallest_runs(length)
+        order = np.lexsort((at, hashes))
+        hashes, at = hashes[order], at[order]
+        new = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)])
+        return hashes[new], at[new] != at[np.append(new[1:], len(at))[:len(new)] - 1]
+
+    def keep(self, length: int, repeated: np.ndarray) -> None:
+        """Drop the candidates whose smallest run is not ``repeated``."""
+        self.full = self.full[np.isin(self.smallest_runs(length)[0], repeated)]
+
+    def whole_windows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Hash, document and start of each candidate, and the number of the earliest one in this block equal to it."""
         hashes = window_hashes(self.hashes, self.window)[self.full]
-        doc, start = self.doc_id[self.full], self.start[self.full]
+        text = np.searchsorted(self.words.first, self.full, "right") - 1
+        doc, start = pc.fill_null(self.docs["doc_id"], LAST).to_numpy()[text], self.full - self.words.first[text]
         order = np.lexsort((start, doc, hashes))
-        new = np.ones(len(order), bool)
-        new[1:] = hashes[order[1:]] != hashes[order[:-1]]
-        first = order[new]
-        by_place = np.argsort(first)  # what is sent then repeats each document's number, which compresses well
-        number = np.empty(len(first), np.int64)
-        number[by_place] = np.arange(len(first))
-        first = first[by_place]
-        index = np.empty(len(order), np.int64)
-        index[order] = number[np.cumsum(new) - 1]
-        later = (doc != doc[first][index]) | (start != start[first][index])
-        return hashes[first], self.full[first], index, later
-
-    def repeated_words(self, started_earlier: np.ndarray) -> np.ndarray:
-        """Marks the words covered by a window that also starts earlier."""
-        distinct, _, index, later = self.full_candidates()
-        gone = self.full[later | _answers(distinct, started_earlier)[index]]
+        new = np.append(True, hashes[order[1:]] != hashes[order[:-1]])[:len(order)]
+        first = np.empty(len(order), np.int64)
+        first[order] = order[new][np.cumsum(new) - 1]
+        return hashes, doc, start, first
+
+    def repeated_words(self, elsewhere: np.ndarray) -> np.ndarray:
+        """Marks the words covered by a window that starts earlier in this block, or ``elsewhere``."""
+        hashes, doc, start, first = self.whole_windows()
+        gone = self.full[(doc != doc[first]) | (start != start[first]) | np.isin(hashes, elsewhere)]
         change = np.zeros(len(self.hashes) + 1, np.int64)
         change[gone] += 1
         change[gone + self.window] -= 1
         return np.cumsum(change[:-1]) > 0
 
 
-def _ranges(hashes: np.ndarray, count: int) -> np.ndarray:
-    return (mix(hashes ^ np.uint64(0x5851F42D4C957F2D)) >> np.uint64(33)).astype(np.int64) % count
-
+def _hashes(packed: bytes | None) -> np.ndarray:
+    return np.frombuffer(packed or b"", np.uint64)
 
-def _answers(hashes: np.ndarray, bits: list[tuple[int, int, bytes]]) -> np.ndarray:
-    """One answer per hash from the (range, number of ranges, packed bits) that came back."""
-    out = np.zeros(len(hashes), bool)
-    if bits:
-        owner = _ranges(hashes, bits[0][1])
-        order = np.argsort(owner, kind="stable")
-        bounds = np.searchsorted(owner[order], np.arange(bits[0][1] + 1))
-        for number, _, packed in bits:
-            own = order[bounds[number]:bounds[number + 1]]
-            out[own] = np.unpackbits(np.frombuffer(packed, np.uint8), count=len(own)).astype(bool)
-    return out
 
+def _packed(group: pa.Table) -> pa.Table:
+    return pa.table({"block": group["block"][:1], "hashes": pa.array([group["hash"].to_numpy().tobytes()], pa.binary())})
 
-def _messages(block: int, ranges: int, hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    owner = _ranges(hashes, ranges)
-    order = np.argsort(owner, kind="stable")
-    bounds = np.searchsorted(owner[order], np.arange(ranges + 1))
-    rows = [(r, order[a:b]) for r, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if a < b]
-    yield pa.RecordBatch.from_arrays(
-        [pa.array([r for r, _ in rows], pa.int32()), pa.array([block] * len(rows), pa.int64()),
-         *[pa.array([part[own].tobytes() if len(part) else b"" for _, own in rows], pa.binary())
-           for part in (hashes, docs, starts)]], names=["hash_range", "block", "hashes", "docs", "starts"])
 
+def _per_block(rows: DataFrame, name: str) -> DataFrame:
+    """The hashes of each block in one value: never more than the words of the block."""
+    packed = rows.select("block", "hash").groupBy("block").applyInArrow(_packed, "block bigint, hashes binary")
+    return materialize(packed.withColumnRenamed("hashes", name), name)
 
-def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
 
+def _each_block(blocks: DataFrame, window: int, length: int | None, result: Callable[[Block, dict], pa.RecordBatch],
+                schema: str) -> DataFrame:
+    """``result`` of every block, after its windows without a ``repeated`` run of ``length`` words are dropped."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
+                block = Block(row["content"], window)
+                if length:
+                    block.keep(length, _hashes(row["repeated"]))
+                yield result(block, row)
 
-def _judge(group: pa.Table) -> pa.Table:
-    """For every hash that blocks sent: does another block have it (earlier, if places were sent)?"""
-    hashes, docs, starts = _joined(group["hashes"], np.uint64), _joined(group["docs"], np.int64), _joined(group["starts"], np.int32)
-    order = np.lexsort((starts, docs, hashes)) if len(docs) else np.argsort(hashes)
-    same = hashes[order[1:]] == hashes[order[:-1]]
-    answer = np.zeros(len(hashes), bool)
-    if len(docs):
-        first = order[np.maximum.accumulate(np.where(np.concatenate([[True], ~same]), np.arange(len(order)), 0))]
-        answer[order] = (docs[order] != docs[first]) | (starts[order] != starts[first])
-    else:
-        answer[order[1:][same]] = True
-        answer[order[:-1][same]] = True
-    ends = np.cumsum(pc.binary_length(group["hashes"]).to_numpy() // 8)
-    bits = [np.packbits(answer[a:b]).tobytes() for a, b in zip([0, *ends[:-1]], ends)]
-    return pa.table({"block": group["block"], "hash_range": group["hash_range"], "bits": pa.array(bits, pa.binary())})
+    return blocks.mapInArrow(run, schema)
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed`` and ``text``, the words that stay, of every document."""
-    spark = docs.sparkSession
-    bound_batches(spark)
+    bound_batches(docs.sparkSession)
     blocks = materialize(pack(docs), "blocks")
-    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), blocks.count() // BLOCKS_PER_RANGE)
-
-    def answered(messages: DataFrame) -> DataFrame:
-        return (messages.groupBy("hash_range").applyInArrow(_judge, "block bigint, hash_range int, bits binary")
-                .groupBy("block").agg(F.collect_list(F.struct("hash_range", F.lit(ranges).alias("ranges"), "bits")).alias("bits")))
-
-    def bits_of(answers: list[dict] | None) -> list[tuple[int, int, bytes]]:
-        return [(a["hash_range"], a["ranges"], a["bits"]) for a in answers or []]
-
-    def send_halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            distinct, _, _ = Block(row["content"], window).half_candidates()
-            yield from _messages(row["block"], ranges, distinct, np.empty(0, np.int64), np.empty(0, np.int32))
-
-    def send_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            block = Block(row["content"], window)
-            block.keep_repeated_halves(bits_of(row["halves"]))
-            distinct, first, _, _ = block.full_candidates()
-            yield from _messages(row["block"], ranges, distinct, block.doc_id[first], block.start[first].astype(np.int32))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            block = Block(row["content"], window)
-            block.keep_repeated_halves(bits_of(row["halves"]))
-            gone, first = block.repeated_words(bits_of(row["windows"])), block.words.first
-            removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[first])
-            texts = []
-            for i, text in enumerate(block.texts.to_pylist()):
-                words = (text or "").encode().split()
-                texts.append(b" ".join(compress(words, ~gone[first[i]:first[i + 1]]) if removed[i] else words).decode())
-            yield pa.RecordBatch.from_arrays(
-                [block.docs["doc_id"].combine_chunks(), pa.array(block.words.per_text(), pa.int64()),
-                 pa.array(removed, pa.int64()), pa.array(texts, pa.string())], names=["doc_id", "n_words", "n_removed", "text"])
-
-    halves = materialize(answered(blocks.mapInArrow(send_halves, MESSAGE)).withColumnRenamed("bits", "halves"), "halves")
-    known = blocks.join(halves, "block", "left")
-    windows = materialize(answered(known.mapInArrow(send_windows, MESSAGE)).withColumnRenamed("bits", "windows"), "windows")
-    return known.join(windows, "block", "left").mapInArrow(cut, "doc_id bigint, n_words bigint, n_removed bigint, text string")
+    same_hash = Window.partitionBy("hash")
+
+    def cut(block: Block, row: dict) -> pa.RecordBatch:
+        gone, first = block.repeated_words(_hashes(row.get("elsewhere"))), block.words.first
+        removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[first])
+        texts = []
+        for i, text in enumerate(block.texts.to_pylist()):
+            words = (text or "").encode().split()
+            texts.append(b" ".join(compress(words, ~gone[first[i]:first[i + 1]]) if removed[i] else words).decode())
+        return pa.RecordBatch.from_arrays(
+            [block.docs["doc_id"].combine_chunks(), pa.array(block.words.per_text(), pa.int64()),
+             pa.array(removed, pa.int64()), pa.array(texts, pa.string())], names=["doc_id", "n_words", "n_removed", "text"])
+
+    def windows(block: Block, row: dict) -> pa.RecordBatch:
+        hashes, doc, start, first = block.whole_windows()
+        own = np.unique(first)
+        return pa.RecordBatch.from_pydict({"hash": hashes[own].view(np.int64), "block": np.full(len(own), row["block"]),
+                                           "doc": doc[own], "start": start[own]})
+
+    known, before = blocks, None
+    for length in shorter_lengths(window):
+        def runs(block: Block, row: dict, length: int = length) -> pa.RecordBatch:
+            hashes, again = block.distinct_runs(length)
+            return pa.RecordBatch.from_pydict({"hash": hashes.view(np.int64), "block": np.full(len(hashes), row["block"]),
+                                               "again": again})
+
+        found = _each_block(known, window, before, runs, "hash bigint, block bigint, again boolean")
+        repeated = _per_block(found.withColumn("blocks", F.count("*").over(same_hash)).where("again or blocks > 1"), "repeated")
+        known, before = blocks.join(repeated, "block", "left"), length
+        if repeated.isEmpty():
+            break
+    else:
+        found = _each_block(known, window, before, windows, "hash bigint, block bigint, doc bigint, start bigint")
+        place = F.struct("doc", "start")
+        known = known.join(_per_block(found.withColumn("first", F.min(place).over(same_hash)).where(place != F.col("first")),
+                                      "elsewhere"), "block", "left")
+    return _each_block(known, window, before, cut, "doc_id bigint, n_words bigint, n_removed bigint, text string")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 import pytest
 
 from martflow.llm import substring_dedup
-from martflow.llm.substring_dedup import remove_repeats
+from martflow.llm.substring_dedup import remove_repeats, shorter_lengths
 
 
 def brute_force(rows, size=20):
@@ -26,3 +26,25 @@ def test_odd_rows(odd_docs, no_docs, monkeypatch, block):
     rows = [(r.doc_id, r.text) for r in odd_docs.select("doc_id", "text").collect()]
     assert sorted(map(tuple, remove_repeats(odd_docs.repartition(5)).collect()), key=str) == brute_force(rows)
     assert remove_repeats(no_docs).count() == 0
+
+
+def test_lengths_double_up_to_the_window():
+    assert (shorter_lengths(20), shorter_lengths(50), shorter_lengths(7)) == ([5, 10], [6, 12, 25], [])
+
+
+@pytest.mark.parametrize("size", [7, 25])
+def test_other_windows(odd_docs, size):
+    rows = [(r.doc_id, r.text) for r in odd_docs.select("doc_id", "text").collect()]
+    assert sorted(map(tuple, remove_repeats(odd_docs, size).collect()), key=str) == brute_force(rows, size)
+
+
+def test_the_search_ends_once_nothing_repeats(spark, monkeypatch):
+    """Where texts share phrases of five words only, ten words are compared and whole windows are not."""
+    searched, real = [], substring_dedup._per_block
+    monkeypatch.setattr(substring_dedup, "_per_block", lambda rows, name: searched.append(name) or real(rows, name))
+    for shared, levels in ((0, ["repeated"]), (5, ["repeated"] * 2)):
+        searched.clear()
+        phrase = lambda j: " ".join(f"p{j}{letter}" for letter in "abcde"[:shared])
+        texts = [(doc, " ".join(f"{phrase(j)} w{doc}x{j}" for j in range(60))) for doc in range(3)]
+        out = remove_repeats(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+        assert [r.n_removed for r in out] == [0, 0, 0] and searched == levels
