@@ -53,6 +53,8 @@ def with_record_types(pages: DataFrame, min_shared_bytes: int = MIN_SHARED_BYTES
                          F.octet_length(payload).cast("long").alias("payload_bytes"))
     shared = (keyed.where(F.col("payload_bytes") >= min_shared_bytes).groupBy("payload_digest")
               .agg(F.min("page_id").alias("first_page"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    # Written, so that the join below is one that Spark can split where a page has very many copies.
+    shared = materialize(shared, "shared")
     revisits = F.col("first_page").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_page"))
     return (keyed.join(shared, "payload_digest", "left")
             .withColumn("refers_to", F.when(revisits, F.col("first_page"))).drop("first_page"))
