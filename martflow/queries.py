@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from martflow.feeds import BY_NAME
 from martflow.functions.columns import mask_initial, pct
 from martflow.operators.pairs import pairs_together
-from martflow.plans import analytics, anomalies, curated, kpis, recovery, reports, restatement
+from martflow.plans import analytics, anomalies, churn_model, curated, funnel, kpis, recovery, reports, restatement
 from martflow.plans import customer_360 as customer_360_job
 from martflow.plans.warehouse import Warehouse
 from martflow.plans.anomaly_runs import episodes, hits_per_run
@@ -400,6 +400,18 @@ def cart_to_order_conversion(spark: SparkSession, root: str) -> DataFrame:
     return analytics.cart_to_order_conversion(wh.table("user_activity"), wh.table("orders"))
 
 
+def activity_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly customers that get from viewing pages to the cart, the checkout and a purchase within a week."""
+    return funnel.activity_funnel(Warehouse.for_tables(spark, root, "user_activity").table("user_activity"))
+
+
+def churn_propensity_model(spark: SparkSession, root: str, cutoff: str = "2024-03-31") -> DataFrame:
+    """Probability of 90 silent days after ``cutoff`` for held-out customers, from a model trained on the others."""
+    wh = Warehouse.for_tables(spark, root, "customers", "orders", "user_activity")
+    return churn_model.churn_scores(spark, wh.table("customers"), wh.table("orders"), wh.table("user_activity"), cutoff,
+                                    work_dir(spark, "churn-model"))
+
+
 def activity_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
     """Sessions of each customer's activity with no gap over ``gap_minutes``."""
     wh = Warehouse.for_tables(spark, root, "user_activity")
