@@ -7,14 +7,18 @@ runs are 5-minute windows of the load time, thresholds are the rule defaults.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.feeds import BY_NAME
 from martflow.functions.columns import mask_initial, pct
 from martflow.operators.pairs import pairs_together
-from martflow.plans import analytics, anomalies, churn_model, curated, funnel, kpis, recovery, reports, restatement
+from martflow.plans import (analytics, anomalies, churn_model, curated, funnel, kpis, lifetime_value, recovery, reports,
+                            restatement, revenue_forecast)
 from martflow.plans import customer_360 as customer_360_job
+from martflow.plans import value_clusters as clusters
 from martflow.plans.warehouse import Warehouse
 from martflow.plans.anomaly_runs import episodes, hits_per_run
 from martflow.plans.validation import RUN
@@ -412,6 +416,26 @@ def churn_propensity_model(spark: SparkSession, root: str, cutoff: str = "2024-0
                                     work_dir(spark, "churn-model"))
 
 
+def customer_lifetime_value_prediction(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Expected orders and spend of every customer in the 180 days after ``as_of``, learned from the 180 days up to it."""
+    wh = Warehouse.for_tables(spark, root, "orders")
+    before = str(date.fromisoformat(as_of) - timedelta(days=lifetime_value.PERIOD_DAYS))
+    known, now = [lifetime_value.purchase_histories(wh.table("customers"), wh.table("orders"), day) for day in (before, as_of)]
+    return lifetime_value.predict(lifetime_value.fit(materialize(known, "histories")), now)
+
+
+def customer_value_clusters(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Every customer's spend, orders, recency and activity, and the behavioural segment that they fall into."""
+    wh = Warehouse.for_tables(spark, root, "customers", "orders", "user_activity")
+    return clusters.value_clusters(
+        clusters.customer_behaviour(wh.table("customers"), wh.table("orders"), wh.table("user_activity"), as_of))
+
+
+def monthly_revenue_forecast(spark: SparkSession, root: str, as_of: str = AS_OF, months: int = 3) -> DataFrame:
+    """Expected revenue per category of the ``months`` after ``as_of``."""
+    return revenue_forecast.forecast(daily_category_revenue(spark, root), as_of, months)
+
+
 def activity_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
     """Sessions of each customer's activity with no gap over ``gap_minutes``."""
     wh = Warehouse.for_tables(spark, root, "user_activity")
