@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before it kept, in the columns of
 ``documents``, and its result is written before the next one reads it; the last stage
-returns the encoded documents. Stages work on the whole table.
+returns the encoded documents. Stages work on the whole table. Further columns of the
+documents stay as they are, whatever their names, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -18,14 +19,21 @@ from martflow.session import materialize
 VOCABULARY_FILE = "word_bpe_49k.json"
 
 
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text``, and all other columns in one, where no result of an operator can take their names."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")]).alias("others"))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the base checks or the learned quality rules reject."""
-    judged = quality_rules.judge(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return judged.where("kept").select(docs.columns)
+    """Drop documents that the base checks or the learned quality rules reject.
+
+    Texts that are NULL or short of 20 words go; rows without ``doc_id`` are judged like others."""
+    judged = quality_rules.judge(_set_aside(docs), spark.read.parquet(f"{folder}/labels.parquet"))
+    return judged.where("kept").select("doc_id", "text", "others.*").select(docs.columns)
 
 
 def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take out the lines that many sites repeat; every document stays."""
+    """Take out the lines that many sites repeat; every document stays, also without text or ``doc_id``."""
     cleaned = line_dedup.remove_boilerplate(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
@@ -43,13 +51,13 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    found = decontaminate.find_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return found.where(F.size("benchmark_items") == 0).select(docs.columns)
+    """Drop documents that hold a passage of a benchmark item; documents without text stay."""
+    found = decontaminate.find_passages(_set_aside(docs), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return found.where(F.size("benchmark_items") == 0).select("doc_id", "text", "others.*").select(docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``doc_id``, ``lang``, ``source`` and ``token_ids`` of every document."""
+    """``doc_id``, ``lang``, ``source`` and ``token_ids`` of every document; no text gives no tokens."""
     vocabulary = bpe.Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
     return bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary)
 
