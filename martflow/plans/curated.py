@@ -135,19 +135,15 @@ def sales_keys(v: ValidationResult, dim_c: DataFrame, dim_p: DataFrame) -> DataF
         F.col("order_date").alias("date_id"), "order_date", RUN)
 
 
-def fact_sales(v: ValidationResult, dim_c: DataFrame, dim_p: DataFrame,
-               current: DataFrame | None = None, keys: DataFrame | None = None) -> DataFrame:
+def fact_sales(v: ValidationResult, dim_c: DataFrame, dim_p: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Sales per order item, re-priced at the latest validated product price.
 
-    New items take the customer and product versions current after the run
-    that first validated them; items already in ``current`` keep their keys
-    and dates. Quantity and amount always come from the latest validated item
+    Items take the customer and product versions current after the run
+    that first validated them; stored ``keys`` are taken as they are. Quantity and amount always come from the latest validated item
     and price."""
     items = v.table("order_items").select("order_item_id", "quantity", "product_id")
     prices = v.table("products").select("product_id", "price")
     keys = (sales_keys(v, dim_c, dim_p) if keys is None else keys).select(*FACT_SALES_COLUMNS[:6])
-    if current is not None:
-        keys = current.select(*FACT_SALES_COLUMNS[:6]).unionByName(keys)
     priced = (items.join(prices, "product_id", "inner")
               .select("order_item_id", "quantity",
                       (F.col("quantity") * F.col("price")).cast("decimal(12,2)").alias("total_amount")))
@@ -161,13 +157,10 @@ def activity_keys(v: ValidationResult, dim_c: DataFrame) -> DataFrame:
     return new.where(F.col("customer_sk").isNotNull()).select("activity_id", "customer_sk", "activity_time", RUN)
 
 
-def fact_customer_activity(v: ValidationResult, dim_c: DataFrame, current: DataFrame | None = None,
-                           keys: DataFrame | None = None) -> DataFrame:
+def fact_customer_activity(v: ValidationResult, dim_c: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Activity linked to the customer version current when it was first loaded."""
     acts = v.table("user_activity").select("activity_id", "activity_type", "activity_time")
     keys = (activity_keys(v, dim_c) if keys is None else keys).select("activity_id", "customer_sk")
-    if current is not None:
-        keys = current.select("activity_id", "customer_sk").unionByName(keys)
     return keys.join(acts, "activity_id", "inner").select(*FACT_ACTIVITY_COLUMNS)
 
 
