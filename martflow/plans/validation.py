@@ -12,10 +12,10 @@ and returns exactly the tables that run-by-run processing would leave behind:
 * a foreign key is valid for a child row when the parent key was validated in
   the same or an earlier run, so each parent contributes one row
   ``(key, _avail)`` = its first run with a passing row, and the check is a
-  single left join plus a comparison of run starts;
+  left join with the references that came too early plus a comparison of run starts;
 * the winner of a run for a key is the maximum of a struct (load time, source
-  file, business columns); ``max`` aggregates map-side, so even a key that
-  holds a third of the rows is collapsed before the shuffle;
+  file, business columns); rows are dealt out by key and run, so a key that
+  holds a third of the rows is spread over its runs;
 * the validated row after a run takes the columns a merge never updates from
   the key's first winner (or from the table already validated before the
   batch) and the updated columns from the run's winner.
@@ -46,6 +46,12 @@ def earliest() -> Column:
     """Availability of keys validated by an earlier batch: before any run."""
     return F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")
 
+
+def never() -> Column:
+    """Availability of keys that no run validates: after any run."""
+    return F.lit("9999-12-31 23:59:59").cast("timestamp_ntz")
+
+
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "dateFormat": "yyyy-MM-dd"}
 
 EXCEPTION_LOG_COLUMNS = ("error_id", "source_table", "business_key", "error_type",
@@ -112,37 +118,36 @@ class ValidationResult:
         return out
 
 
+def late_parents(rows: DataFrame, column: str, avail: DataFrame, key: str, out: str) -> DataFrame:
+    """References in ``column`` that came before their parent was valid: ``_ref`` and in ``out`` the parent's first run, or never.
+
+    References are collapsed to their first run before the join, and only the few that came too early are kept."""
+    refs = rows.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_ref")).agg(F.min(RUN).alias("_first_ref"))
+    return (refs.join(avail.select(F.col(key).alias("_ref"), AVAIL), "_ref", "left")
+            .where(F.col(AVAIL).isNull() | (F.col(AVAIL) > F.col("_first_ref")))
+            .select("_ref", F.coalesce(AVAIL, never()).alias(out)))
+
+
 def label(raw: DataFrame, feed: Feed, avails: dict[str, DataFrame]) -> DataFrame:
     """Raw rows with their run and the message of the first failing rule.
 
     A foreign key is checked against the parent's availability (``key,
-    _avail``). The distinct (reference, run) pairs are checked first: a hot
-    reference (one account holding a third of the rows) collapses to one pair
-    per run before that join, and the result is joined back on (reference, run), which spreads the
-    hot account over all its runs. NULL references are replaced by a per-row
-    hash so they spread too; the rule still tests the original column for
-    NULL."""
-    base = raw.select(*feed.columns, LOAD_TS, SOURCE_FILE).withColumn(RUN, run_start(LOAD_TS))
+    _avail``). The references that came before their parent are found first and stored;
+    they are few, so Spark can send them to the raw rows, which then stay where they are.
+    NULL references are replaced by a per-row hash for that join, so they spread should it need a
+    shuffle; the rule still tests the original column for NULL."""
+    df = raw.select(*feed.columns, LOAD_TS, SOURCE_FILE).withColumn(RUN, run_start(LOAD_TS))
     rules: list[tuple[str, Column]] = [(rule[0], feed.rule_failure(rule)) for rule in feed.row_rules]
-    markers, checks = [], []
+    checks = []
     for i, fk in enumerate(feed.foreign_keys):
-        parent = BY_NAME[fk.parent]
-        join_key, marker = f"_fk_key_{i}", f"_fk_avail_{i}"
-        parent_avail = avails[fk.parent].select(F.col(parent.key).alias(join_key),
-                                                F.col(AVAIL).alias(marker))
-        probe = F.coalesce(F.col(fk.column),
-                           F.concat(F.lit("\u0000"), F.xxhash64(*feed.columns, LOAD_TS, SOURCE_FILE).cast("string")))
-        base = base.withColumn(join_key, probe)
-        checks.append((join_key, marker, parent_avail))
-        rules.append((fk.message, F.col(fk.column).isNull() | F.col(marker).isNull()
-                      | (F.col(marker) > F.col(RUN))))
-        markers.append(marker)
-    df = base
-    for join_key, marker, parent_avail in checks:
-        # Pairs come from the raw rows, so every reference is checked against one scan.
-        checked = base.select(join_key, RUN).distinct().join(parent_avail, join_key, "left")
-        df = df.join(checked, [join_key, RUN], "left").drop(join_key)
-    return df.withColumn(ERROR, first_failure(rules)).drop(*markers)
+        marker = f"_fk_avail_{i}"
+        checks.append((fk.column, marker, materialize(
+            late_parents(df, fk.column, avails[fk.parent], BY_NAME[fk.parent].key, marker), "late-parents")))
+        rules.append((fk.message, F.col(fk.column).isNull() | F.coalesce(F.col(marker) > F.col(RUN), F.lit(False))))
+    for column, marker, late in checks:
+        probe = F.coalesce(F.col(column), F.concat(F.lit("\u0000"), F.xxhash64(*feed.columns, LOAD_TS, SOURCE_FILE).cast("string")))
+        df = df.withColumn("_ref", probe).join(late, "_ref", "left").drop("_ref")
+    return df.withColumn(ERROR, first_failure(rules)).drop(*[marker for _, marker, _ in checks])
 
 
 def _standardize(feed: Feed, column: str, value: Column) -> Column:
@@ -156,15 +161,16 @@ def history(labelled: DataFrame, feed: Feed, state: DataFrame | None = None) ->
     run) and ``_last`` (this is the key's last run of the batch)."""
     key = feed.key
     fields = [LOAD_TS, SOURCE_FILE, *feed.payload]
-    winners = (labelled.where(F.col(ERROR).isNull())
-               .groupBy(key, RUN)
-               .agg(F.max(F.struct(*fields)).alias("_w")))
+    # Dealt out by key and run before they are aggregated: a maximum of structs is found by sorting, and
+    # a shuffled part is small enough to sort in memory, while a part of the raw files may not be.
+    winners = (labelled.where(F.col(ERROR).isNull()).select(key, RUN, *fields).repartition(key, RUN)
+               .groupBy(key, RUN).agg(F.max(F.struct(*fields)).alias("_w"))
+               .select(key, RUN, *[F.col(f"_w.{c}").alias(c) for c in feed.validated_columns[1:]]))
     by_run = Window.partitionBy(key).orderBy(RUN)
-    per_key = Window.partitionBy(key)
-    h = (winners
-         .withColumn("_first", F.first("_w").over(by_run))
-         .withColumn("_first_run", F.min(RUN).over(per_key))
-         .withColumn("_last", F.col(RUN) == F.max(RUN).over(per_key)))
+    kept = [c for c in feed.validated_columns[1:] if c not in feed.update_columns]
+    h = winners.select("*", *[F.first(c).over(by_run).alias(f"_first_{c}") for c in kept],
+                       (F.row_number().over(by_run) == 1).alias("_is_first"),
+                       F.lead(RUN).over(by_run).isNull().alias("_last"))
     if state is not None:
         prior = state.select(key, *[F.col(c).alias(f"_s_{c}") for c in feed.validated_columns[1:]],
                              F.lit(True).alias("_in_state"))
@@ -175,13 +181,12 @@ def history(labelled: DataFrame, feed: Feed, state: DataFrame | None = None) ->
     cols = [F.col(key)]
     for c in feed.validated_columns[1:]:
         if c in feed.update_columns:
-            value = _standardize(feed, c, F.col(f"_w.{c}"))
+            value = _standardize(feed, c, F.col(c))
         else:
-            inserted = _standardize(feed, c, F.col(f"_first.{c}"))
+            inserted = _standardize(feed, c, F.col(f"_first_{c}"))
             value = F.when(in_state, F.col(f"_s_{c}")).otherwise(inserted) if state is not None else inserted
         cols.append(value.alias(c))
-    new = (~in_state) & (F.col(RUN) == F.col("_first_run"))
-    return h.select(*cols, F.col(RUN), new.alias("_new"), F.col("_last"))
+    return h.select(*cols, F.col(RUN), ((~in_state) & F.col("_is_first")).alias("_new"), F.col("_last"))
 
 
 def validate_feed(raw: DataFrame, feed: Feed, avails: dict[str, DataFrame],
@@ -201,17 +206,19 @@ def validate_feed(raw: DataFrame, feed: Feed, avails: dict[str, DataFrame],
     return FeedResult(feed, labelled, hist, table, avail)
 
 
-def validate_batch(raw: dict[str, DataFrame], state: dict[str, DataFrame] | None = None) -> ValidationResult:
+def validate_batch(raw: dict[str, DataFrame], state: dict[str, DataFrame] | None = None,
+                   done: dict[str, FeedResult] | None = None) -> ValidationResult:
     """Validate the rows of one or more runs for the feeds present in ``raw``.
 
     Feeds are taken parent first. A feed's parents must be in ``raw`` or in
-    ``state`` (the tables validated by earlier batches)."""
+    ``state`` (the tables validated by earlier batches), or in ``done`` (feeds of
+    this batch that are validated already, which the result includes)."""
     state = state or {}
-    results: dict[str, FeedResult] = {}
-    avails: dict[str, DataFrame] = {}
+    results: dict[str, FeedResult] = dict(done or {})
+    avails: dict[str, DataFrame] = {name: result.avail for name, result in results.items()}
     for feed in FEEDS:
         if feed.name not in raw:
-            if feed.name in state:
+            if feed.name in state and feed.name not in results:
                 avails[feed.name] = state[feed.name].select(feed.key, earliest().alias(AVAIL))
             continue
         missing = [p for p in feed.parents if p not in avails]
