@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martflow.plans import curated
 from martflow.plans.snapshots import accumulated_snapshots
 from martflow.session import materialize
-from martflow.plans.validation import ValidationResult, restrict_to_runs, validate_batch
+from martflow.plans.validation import FeedResult, ValidationResult, restrict_to_runs, validate_batch
 from martflow.sources.feeds import read_feeds
 
 # Feeds each validated table depends on (itself and its parents).
@@ -53,6 +53,7 @@ class Warehouse:
         self.root = root
         self.feeds = feeds
         self.cutoff = cutoff
+        self._done: dict[str, FeedResult] = {}
 
     @classmethod
     def for_tables(cls, spark: SparkSession, root: str, *tables: str) -> "Warehouse":
@@ -69,18 +70,26 @@ class Warehouse:
 
     @cached_property
     def validated(self) -> ValidationResult:
-        return validate_batch(self.raw)
+        return self.validated_for(*self.raw)
+
+    def validated_for(self, *tables: str) -> ValidationResult:
+        """The validated feeds that ``tables`` depend on; each feed is validated once, when a job first needs it."""
+        needed = {feed for table in tables for feed in NEEDS[table]}
+        raw = {name: self.raw[name] for name in needed - self._done.keys()}
+        if raw:
+            self._done = validate_batch(raw, done=self._done).feeds
+        return ValidationResult({name: self._done[name] for name in NEEDS if name in needed})
 
     def table(self, name: str) -> DataFrame:
-        return self.validated.table(name)
+        return self.validated_for(name).table(name)
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return materialize(curated.dim_customer(self.validated))
+        return materialize(curated.dim_customer(self.validated_for("customers")))
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return materialize(curated.dim_product(self.validated))
+        return materialize(curated.dim_product(self.validated_for("products")))
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -89,38 +98,38 @@ class Warehouse:
     @cached_property
     def sales_keys(self) -> DataFrame:
         """Keys and inserting run of every sale, shared by the sales fact and the snapshot."""
-        return materialize(curated.sales_keys(self.validated, self.dim_customer, self.dim_product))
+        return materialize(curated.sales_keys(self.validated_for("order_items"), self.dim_customer, self.dim_product))
 
     @cached_property
     def activity_keys(self) -> DataFrame:
         """Customer version and inserting run of every activity, shared like the sales keys."""
-        return materialize(curated.activity_keys(self.validated, self.dim_customer))
+        return materialize(curated.activity_keys(self.validated_for("user_activity"), self.dim_customer))
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return materialize(curated.fact_sales(self.validated, self.dim_customer, self.dim_product,
+        return materialize(curated.fact_sales(self.validated_for("order_items"), self.dim_customer, self.dim_product,
                                               keys=self.sales_keys))
 
     @cached_property
     def fact_customer_activity(self) -> DataFrame:
-        return materialize(curated.fact_customer_activity(self.validated, self.dim_customer,
+        return materialize(curated.fact_customer_activity(self.validated_for("user_activity"), self.dim_customer,
                                                           keys=self.activity_keys))
 
     @cached_property
     def dim_product_type1(self) -> DataFrame:
-        return curated.dim_product_type1(self.validated)
+        return curated.dim_product_type1(self.validated_for("products"))
 
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return curated.fact_orders_insert_only(self.validated, self.dim_customer)
+        return curated.fact_orders_insert_only(self.validated_for("orders"), self.dim_customer)
 
     @cached_property
     def fact_order_items(self) -> DataFrame:
-        return curated.fact_order_items_first_price(self.validated, self.dim_product_type1)
+        return curated.fact_order_items_first_price(self.validated_for("order_items"), self.dim_product_type1)
 
     @cached_property
     def fact_user_activity(self) -> DataFrame:
-        return curated.fact_user_activity_dated(self.validated, self.dim_customer)
+        return curated.fact_user_activity_dated(self.validated_for("user_activity"), self.dim_customer)
 
     @cached_property
     def snapshots(self) -> DataFrame:

@@ -18,3 +18,14 @@ def test_passing_rows_are_not_sorted_before_they_are_dealt_out(spark, small_dir)
     labelled = warehouse.Warehouse(spark, small_dir).validated_for("user_activity").feeds["user_activity"].labelled
     steps = plan(history(labelled, USER_ACTIVITY))
     assert "Exchange" in steps and "Sort" not in steps[steps.rindex("Exchange hashpartitioning"):]
+
+
+def test_only_needed_feeds_are_validated(spark, small_dir, monkeypatch):
+    validated = []
+    validate = warehouse.validate_batch
+    monkeypatch.setattr(warehouse, "validate_batch", lambda raw, **known: validated.extend(raw) or validate(raw, **known))
+    wh = warehouse.Warehouse(spark, small_dir)
+    assert wh.fact_orders.count() > 0
+    assert sorted(validated) == ["customers", "orders"]
+    assert wh.table("user_activity").count() > 0
+    assert sorted(validated) == ["customers", "orders", "user_activity"]
