@@ -29,3 +29,8 @@ def test_only_needed_feeds_are_validated(spark, small_dir, monkeypatch):
     assert sorted(validated) == ["customers", "orders"]
     assert wh.table("user_activity").count() > 0
     assert sorted(validated) == ["customers", "orders", "user_activity"]
+
+
+def test_rows_stay_where_they_are_while_their_parents_are_checked(spark, small_dir):
+    feeds = warehouse.Warehouse(spark, small_dir).validated.feeds
+    assert all("Exchange hashpartitioning" not in plan(result.labelled) for result in feeds.values())
