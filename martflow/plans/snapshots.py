@@ -17,8 +17,9 @@ Here every measure is a per-version series that only changes at runs:
 
 Events are first aggregated per (version, run), so a version's series has at
 most one row per run whatever its volume. Running sums and maxima over that
-series, followed by an as-of fill onto the (version, day, last run) grid,
-give every snapshot row. The grid itself is exactly the output size.
+series hold until the version's next change. Each row of the series is
+written out for the days of that span, so the rows of the snapshot, by far
+the largest table here, are made where they are written and never shuffled.
 """
 
 from __future__ import annotations
@@ -27,9 +28,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martflow.functions.columns import money_ratio, run_date
-from martflow.operators.asof import intervals, version_at
+from martflow.operators.asof import intervals
 from martflow.plans.curated import SUMMARY_COLUMNS, activity_keys, churn_flag, sales_keys
 from martflow.plans.validation import RUN, ValidationResult
+from martflow.session import materialize
 
 
 def run_starts(v: ValidationResult) -> DataFrame:
@@ -43,58 +45,32 @@ def _runs_by_day(v: ValidationResult) -> DataFrame:
             .agg(F.sort_array(F.collect_list(RUN)).alias("_runs")))
 
 
-def snapshot_grid(v: ValidationResult, dim_c: DataFrame, only_days: list[str] | None = None,
-                  from_day: str | None = None) -> DataFrame:
-    """(customer_sk, snapshot_date, _run): each version and day with the last run it was current after.
-
-    ``only_days`` restricts the grid to the given snapshot days and
-    ``from_day`` to days on or after it, so a report on one day, or a batch
-    that only adds later days, does not fill every other day."""
-    days = _runs_by_day(v)
-    if only_days is not None:
-        days = days.where(F.col("_day").isin([F.lit(d).cast("date") for d in only_days]))
-    if from_day is not None:
-        days = days.where(F.col("_day") >= F.lit(from_day).cast("date"))
-    last = _runs_by_day(v).agg(F.max("_day").alias("_last_day"))
-    versions = dim_c.select("customer_sk", "customer_id", "signup_date", "_from_run", "_to_run")
-    span = versions.crossJoin(F.broadcast(last)).withColumn(
-        "_day", F.explode(F.sequence(run_date("_from_run"),
-                                     F.coalesce(run_date("_to_run"), F.col("_last_day")))))
-    grid = span.join(F.broadcast(days), "_day", "inner")
-    current = F.filter("_runs", lambda r: (r >= F.col("_from_run"))
-                       & (F.col("_to_run").isNull() | (r < F.col("_to_run"))))
-    return (grid.withColumn(RUN, F.array_max(current)).where(F.col(RUN).isNotNull())
-            .select("customer_sk", "customer_id", "signup_date", F.col("_day").alias("snapshot_date"), RUN))
-
-
 def _spend_deltas(v: ValidationResult, keys: DataFrame) -> DataFrame:
-    """Per (customer_sk, run): change of the version's re-priced sales value at that run."""
-    items = keys.select("order_item_id", "customer_sk", "product_id", F.col(RUN).alias("_ins"))
-    prices = v.history("products").select("product_id", RUN, "price")
-    at_insert = version_at(items, "product_id", "_ins", intervals(prices, "product_id", RUN),
-                           "product_id", ["price"])
-    insert_events = at_insert.select("order_item_id", F.col("_ins").alias(RUN),
-                                     F.lit(None).cast("bigint").alias("quantity"), "price")
-    qty_events = v.history("order_items").select("order_item_id", RUN, "quantity",
-                                                 F.lit(None).cast("decimal(10,2)").alias("price"))
-    price_events = (items.join(prices, "product_id", "inner").where(F.col(RUN) > F.col("_ins"))
-                    .select("order_item_id", RUN, F.lit(None).cast("bigint").alias("quantity"), "price"))
-    events = (insert_events.unionByName(qty_events).unionByName(price_events)
-              .groupBy("order_item_id", RUN).agg(F.max("quantity").alias("quantity"), F.max("price").alias("price")))
-    w = Window.partitionBy("order_item_id").orderBy(RUN)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    valued = (events
-              .withColumn("_q", F.last("quantity", ignorenulls=True).over(upto))
-              .withColumn("_p", F.last("price", ignorenulls=True).over(upto))
-              .withColumn("_value", (F.col("_q") * F.col("_p")).cast("decimal(12,2)")))
-    valued = valued.withColumn("_delta", F.col("_value") - F.coalesce(F.lag("_value").over(w), F.lit(0)))
-    return (valued.join(items.select("order_item_id", "customer_sk"), "order_item_id", "inner")
-            .groupBy("customer_sk", RUN).agg(F.sum("_delta").alias("_d_spend")))
+    """Per (customer_sk, run): change of the version's re-priced sales value at that run.
+
+    A change of quantity counts at the price of its run, and again, by the difference, at every later change of the price."""
+    by_item = Window.partitionBy("order_item_id").orderBy(RUN)
+    changes = v.history("order_items").select(
+        "order_item_id", F.col(RUN).alias("_at"),
+        (F.col("quantity") - F.coalesce(F.lag("quantity").over(by_item), F.lit(0))).alias("_d_quantity"))
+    bought = (keys.select("order_item_id", "customer_sk", "product_id").join(changes, "order_item_id", "inner")
+              .where("_d_quantity != 0").groupBy("customer_sk", "product_id", "_at").agg(F.sum("_d_quantity").alias("_d_quantity")))
+    by_product = Window.partitionBy("product_id").orderBy("_from_run")
+    prices = (intervals(v.history("products").select("product_id", RUN, "price"), "product_id", RUN)
+              .withColumn("_d_price", F.col("price") - F.coalesce(F.lag("price").over(by_product), F.lit(0))))
+    later = F.col("_from_run") > F.col("_at")
+    valued = (bought.join(prices, "product_id", "inner")
+              .where(F.when(later, F.col("_d_price") != 0).otherwise(F.col("_to_run").isNull() | (F.col("_to_run") > F.col("_at")))))
+    value = F.col("_d_quantity") * F.when(later, F.col("_d_price")).otherwise(F.col("price"))
+    return (valued.groupBy("customer_sk", F.when(later, F.col("_from_run")).otherwise(F.col("_at")).alias(RUN))
+            .agg(F.sum(value).alias("_d_spend")))
 
 
 def version_series(v: ValidationResult, dim_c: DataFrame, dim_p: DataFrame,
                    keys: DataFrame | None = None, act_keys: DataFrame | None = None) -> DataFrame:
-    """Per (customer_sk, run) with a change: running orders, spend, last order date, last activity.
+    """Per (customer_sk, run) with a change: running orders, spend, last order date, last activity, and the next such run.
+
+    The run that opened the version has a row too, with NULLs if nothing was known yet.
 
     ``keys`` and ``act_keys`` are the stored sales and activity keys when the
     caller already has them."""
@@ -112,6 +88,7 @@ def version_series(v: ValidationResult, dim_c: DataFrame, dim_p: DataFrame,
             (F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in cols.items()])
 
     merged = (widen(first_order).unionByName(widen(order_dates)).unionByName(widen(acts)).unionByName(widen(spend))
+              .unionByName(widen(dim_c.select("customer_sk", F.col("_from_run").alias(RUN))))
               .groupBy("customer_sk", RUN).agg(F.sum("_d_orders").alias("_d_orders"),
                                                F.sum("_d_spend").alias("_d_spend"),
                                                F.max("_max_order").alias("_max_order"),
@@ -123,24 +100,23 @@ def version_series(v: ValidationResult, dim_c: DataFrame, dim_p: DataFrame,
         F.sum("_d_orders").over(upto).alias("_orders"),
         F.sum("_d_spend").over(upto).alias("_spent"),
         F.max("_max_order").over(upto).alias("_last_order"),
-        F.max("_max_act").over(upto).alias("_last_act"))
-
-
-def _fill(grid: DataFrame, series: DataFrame, values: list[str]) -> DataFrame:
-    """For each grid row, the latest series values at or before its run (per customer_sk)."""
-    types = {c: series.schema[c].dataType for c in values}
-    g = grid.select("customer_sk", "customer_id", "signup_date", "snapshot_date", RUN,
-                    F.lit(True).alias("_is_grid"), *[F.lit(None).cast(types[c]).alias(c) for c in values])
-    s = series.select("customer_sk", F.lit(None).cast("string").alias("customer_id"),
-                      F.lit(None).cast("date").alias("signup_date"), F.lit(None).cast("date").alias("snapshot_date"),
-                      RUN, F.lit(False).alias("_is_grid"), *values)
-    # Series rows sort before grid rows of the same run, so a grid row sees its own run's values.
-    both = g.unionByName(s)
-    upto = (Window.partitionBy("customer_sk").orderBy(RUN, "_is_grid")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    filled = both.select("customer_sk", "customer_id", "signup_date", "snapshot_date", RUN, "_is_grid",
-                         *[F.last(c, ignorenulls=True).over(upto).alias(c) for c in values])
-    return filled.where(F.col("_is_grid"))
+        F.max("_max_act").over(upto).alias("_last_act"),
+        F.lead(RUN).over(Window.partitionBy("customer_sk").orderBy(RUN)).alias("_next"))
+
+
+def _write_out(series: DataFrame, dim_c: DataFrame, days: DataFrame) -> DataFrame:
+    """The series row that holds after the last run of each of ``days`` after which the version was current."""
+    versions = dim_c.select("customer_sk", "customer_id", "signup_date", "_from_run", "_to_run")
+    bounds = days.agg(F.min("_day").alias("_first_day"), F.max("_day").alias("_last_day"))
+    end = F.least(F.coalesce(run_date("_next"), F.col("_last_day")), F.coalesce(run_date("_to_run"), F.col("_last_day")),
+                  F.col("_last_day"))
+    spans = (series.join(versions, "customer_sk", "inner").crossJoin(F.broadcast(bounds))
+             .withColumn("_start", F.greatest(run_date(RUN), F.col("_first_day"))).withColumn("_end", end).where("_start <= _end"))
+    placed = (spans.withColumn("_day", F.explode(F.sequence("_start", "_end"))).join(F.broadcast(days), "_day", "inner")
+              .withColumn("_last_run", F.array_max(F.filter("_runs", lambda r: (r >= F.col("_from_run"))
+                                                            & (F.col("_to_run").isNull() | (r < F.col("_to_run")))))))
+    return (placed.where((F.col("_last_run") >= F.col(RUN)) & (F.col("_next").isNull() | (F.col("_last_run") < F.col("_next"))))
+            .withColumnRenamed("_day", "snapshot_date"))
 
 
 def accumulated_snapshots(v: ValidationResult, dim_c: DataFrame, dim_p: DataFrame,
@@ -150,10 +126,14 @@ def accumulated_snapshots(v: ValidationResult, dim_c: DataFrame, dim_p: DataFram
 
     Rows of a day are final once the day's last run is done, so an
     incremental refresh passes ``from_day`` (its first run's day) and keeps
-    the earlier days from the table it wrote before."""
-    grid = snapshot_grid(v, dim_c, only_days, from_day)
-    series = version_series(v, dim_c, dim_p, keys, act_keys)
-    filled = _fill(grid, series, ["_orders", "_spent", "_last_order", "_last_act"])
+    the earlier days from the table it wrote before. A report on some days
+    passes ``only_days``."""
+    days = _runs_by_day(v)
+    if only_days is not None:
+        days = days.where(F.col("_day").isin([F.lit(d).cast("date") for d in only_days]))
+    if from_day is not None:
+        days = days.where(F.col("_day") >= F.lit(from_day).cast("date"))
+    filled = _write_out(version_series(v, dim_c, dim_p, keys, act_keys), dim_c, materialize(days, "days"))
     orders = F.coalesce(F.col("_orders"), F.lit(0)).cast("bigint")
     spent = F.coalesce(F.col("_spent"), F.lit(0)).cast("decimal(12,2)")
     avg: Column = F.when(orders == 0, F.lit(0).cast("decimal(12,2)")).otherwise(money_ratio(spent, orders))

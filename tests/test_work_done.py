@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from martflow.feeds import USER_ACTIVITY
 from martflow.plans import warehouse
+from martflow.plans.snapshots import accumulated_snapshots
 from martflow.plans.validation import history
 
 
@@ -34,3 +35,9 @@ def test_only_needed_feeds_are_validated(spark, small_dir, monkeypatch):
 def test_rows_stay_where_they_are_while_their_parents_are_checked(spark, small_dir):
     feeds = warehouse.Warehouse(spark, small_dir).validated.feeds
     assert all("Exchange hashpartitioning" not in plan(result.labelled) for result in feeds.values())
+
+
+def test_snapshot_rows_are_not_shuffled(spark, small_dir):
+    wh = warehouse.Warehouse(spark, small_dir)
+    steps = plan(accumulated_snapshots(wh.validated, wh.dim_customer, wh.dim_product, keys=wh.sales_keys, act_keys=wh.activity_keys))
+    assert "Exchange hashpartitioning" not in steps[:steps.index("Generate explode(sequence(")]
