@@ -54,6 +54,7 @@ class Warehouse:
         self.feeds = feeds
         self.cutoff = cutoff
         self._done: dict[str, FeedResult] = {}
+        self._days: dict[tuple[str, ...], DataFrame] = {}
 
     @classmethod
     def for_tables(cls, spark: SparkSession, root: str, *tables: str) -> "Warehouse":
@@ -138,9 +139,15 @@ class Warehouse:
                                                  keys=self.sales_keys, act_keys=self.activity_keys))
 
     def snapshots_of(self, *days: str) -> DataFrame:
-        """Rows of the accumulated snapshot table for the given days (a pushed-down filter)."""
+        """Rows of the accumulated snapshot table for the given days; until the whole table is needed, only they are written."""
         from pyspark.sql import functions as F
-        return self.snapshots.where(F.col("snapshot_date").isin([F.lit(d).cast("date") for d in days]))
+        if "snapshots" in vars(self):
+            return self.snapshots.where(F.col("snapshot_date").isin([F.lit(d).cast("date") for d in days]))
+        if days not in self._days:
+            self._days[days] = materialize(accumulated_snapshots(
+                self.validated, self.dim_customer, self.dim_product, only_days=list(days),
+                keys=self.sales_keys, act_keys=self.activity_keys), "snapshot-days")
+        return self._days[days]
 
     def summary(self, as_of: str) -> DataFrame:
         return curated.customer_summary(self.dim_customer, self.fact_sales, self.fact_customer_activity, as_of)

@@ -41,3 +41,11 @@ def test_snapshot_rows_are_not_shuffled(spark, small_dir):
     wh = warehouse.Warehouse(spark, small_dir)
     steps = plan(accumulated_snapshots(wh.validated, wh.dim_customer, wh.dim_product, keys=wh.sales_keys, act_keys=wh.activity_keys))
     assert "Exchange hashpartitioning" not in steps[:steps.index("Generate explode(sequence(")]
+
+
+def test_report_on_one_day_writes_the_snapshot_of_that_day(spark, small_dir):
+    wh = warehouse.Warehouse(spark, small_dir)
+    day = wh.snapshots_of("2024-06-30")
+    assert "snapshots" not in vars(wh)
+    rows = sorted(map(tuple, day.collect()), key=str)
+    assert rows and rows == sorted(map(tuple, wh.snapshots.where("snapshot_date = '2024-06-30'").collect()), key=str)
