@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from martflow.feeds import USER_ACTIVITY
 from martflow.plans import warehouse
+from martflow.plans.anomaly_runs import hit_spans, hits_per_run, run_index
 from martflow.plans.snapshots import accumulated_snapshots
 from martflow.plans.validation import history
 
@@ -49,3 +50,11 @@ def test_report_on_one_day_writes_the_snapshot_of_that_day(spark, small_dir):
     assert "snapshots" not in vars(wh)
     rows = sorted(map(tuple, day.collect()), key=str)
     assert rows and rows == sorted(map(tuple, wh.snapshots.where("snapshot_date = '2024-06-30'").collect()), key=str)
+
+
+def test_hits_of_consecutive_runs_stay_together_until_the_last_step(spark, small_dir):
+    v = warehouse.Warehouse(spark, small_dir).validated
+    runs = run_index(v.runs())
+    spans = hit_spans(v, runs).where("rule_name = 'INACTIVE_CUSTOMER'")
+    hits = hits_per_run(v, v.runs()).where("rule_name = 'INACTIVE_CUSTOMER'")
+    assert spans.agg(F.sum(F.col("_hi") - F.col("_lo"))).first()[0] == hits.count() > 5 * spans.count()
