@@ -1,5 +1,7 @@
 """Jobs do only the work that they need: which feeds are validated, and what Spark has to shuffle."""
 
+import os
+import tempfile
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from martflow.plans import warehouse
 from martflow.plans.anomaly_runs import hit_spans, hits_per_run, run_index
 from martflow.plans.snapshots import accumulated_snapshots
 from martflow.plans.validation import history
+from martflow.streaming import jobs
 
 
 def plan(df) -> str:
@@ -58,3 +61,18 @@ def test_hits_of_consecutive_runs_stay_together_until_the_last_step(spark, small
     spans = hit_spans(v, runs).where("rule_name = 'INACTIVE_CUSTOMER'")
     hits = hits_per_run(v, v.runs()).where("rule_name = 'INACTIVE_CUSTOMER'")
     assert spans.agg(F.sum(F.col("_hi") - F.col("_lo"))).first()[0] == hits.count() > 5 * spans.count()
+
+
+def test_dedupe_remembers_ids_in_its_table(spark, tmp_path):
+    def arrive(name, *rows):
+        rows = [(i, "C1", "login", datetime(2024, 1, 1), datetime(2024, 1, day), "f") for i, day in rows]
+        spark.createDataFrame(rows, USER_ACTIVITY.raw_schema).write.parquet(f"{tmp_path}/{name}")
+        stream = jobs.table_stream(spark, f"{tmp_path}/*", USER_ACTIVITY.raw_schema)
+        jobs.activity_dedupe(stream, f"{out}/rows", f"{out}/checkpoint").awaitTermination()
+        return sorted((r.activity_id, r._load_timestamp.day) for r in jobs.read_activity_dedupe(spark, f"{out}/rows").collect())
+
+    out = tempfile.mkdtemp()
+    assert arrive("a", ("A1", 5), ("A1", 4), ("A2", 5)) == [("A1", 4), ("A2", 5)]
+    assert arrive("b", ("A1", 6), ("A2", 3), ("A3", 7)) == [("A1", 4), ("A2", 3), ("A3", 7)]
+    assert arrive("c", ("A2", 4), ("A2", 2)) == [("A1", 4), ("A2", 2), ("A3", 7)]
+    assert not os.path.exists(f"{out}/checkpoint/state")
