@@ -23,3 +23,16 @@ def test_pairs_equal_brute_force(spark, monkeypatch, block_members):
         assert {(r.a, r.b): r.together for r in found} == {p: n for p, n in counts.items() if n >= least}
         assert len(found) == len({(r.a, r.b) for r in found})
     assert pairs.pairs_together(table.limit(0), "g", "m", 1).count() == 0
+
+
+def test_pairs_of_one_large_group_are_not_written_out(spark, monkeypatch):
+    rows = [("all", f"m{i}") for i in range(300)] + [(g, m) for g in ("g1", "g2") for m in ("m1", "m2")]
+    monkeypatch.setattr(pairs, "_pairs_in_large_groups", None)  # not called: one large group has no frequent pair of its own
+    found = pairs.pairs_together(spark.createDataFrame(rows, "g string, m string"), "g", "m", 3)
+    assert [tuple(r) for r in found.collect()] == [("m1", "m2", 3)]
+
+
+def test_pairs_of_large_groups_alone(spark):
+    rows = [(f"g{k}", f"m{i}") for k in range(3) for i in range(k, 60)] + [("few", "m0"), ("few", "m59")]
+    found = pairs.pairs_together(spark.createDataFrame(rows, "g string, m string"), "g", "m", 3, block_members=20).collect()
+    assert {(r.a, r.b): r.together for r in found} == {p: 3 for p in combinations(sorted(f"m{i}" for i in range(2, 60)), 2)}
