@@ -16,6 +16,9 @@ from martflow.functions.columns import normalized_type, pct
 from martflow.operators.ranking import count_smaller
 from martflow.session import materialize
 
+#: Events whose customers share a task, so that its memory does not grow with the table.
+EVENTS_PER_TASK = 500_000
+
 
 def signup_cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Share of each sign-up month cohort ordering k months after the sign-up month."""
@@ -108,46 +111,30 @@ def cart_to_order_conversion(activity: DataFrame, orders: DataFrame, days: int =
 def activity_sessions(activity: DataFrame, gap_minutes: int = 30, chunk_minutes: int = 10) -> DataFrame:
     """Sessions: runs of a customer's events with no gap over ``gap_minutes``.
 
-    Events are sessionized inside (customer, time chunk) partitions, so a hot
-    customer is spread over all its chunks. Each chunk is then summarised by
-    its first and last event, and a per-customer window over those chunk rows
-    (at most one per chunk of the timeline) decides which chunk-local sessions
-    continue the previous chunk's last session. The chunk length only changes
-    how the work is split, never the result."""
+    Events in one time chunk no longer than the gap always share a session, so
+    each customer's events are first collapsed per chunk and type. A hot customer then has
+    at most one row per type and chunk of the timeline, and one per-customer window over
+    these rows finds where a session starts. The chunk length only changes
+    how far events collapse, never the result."""
     gap = gap_minutes * 60 * 1_000_000
+    chunk = max(1, min(gap, chunk_minutes * 60 * 1_000_000))
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     # Microseconds since the epoch, computed on the zone-less value (no session time zone involved).
     ev = activity.select("customer_id", F.timestamp_diff("MICROSECOND", epoch, F.col("activity_time")).alias("_t"),
                          normalized_type("activity_type").alias("_type"))
-    ev = ev.withColumn("_chunk", F.floor(F.col("_t") / F.lit(chunk_minutes * 60 * 1_000_000)))
-    in_chunk = Window.partitionBy("customer_id", "_chunk").orderBy("_t")
-    ev = ev.withColumn("_starts", F.coalesce(F.col("_t") - F.lag("_t").over(in_chunk) > gap, F.lit(True)))
-    ev = ev.withColumn("_local", F.sum(F.col("_starts").cast("int")).over(
-        in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    local = ev.groupBy("customer_id", "_chunk", "_local").agg(
-        F.min("_t").alias("_start"), F.max("_t").alias("_end"), F.count(F.lit(1)).alias("_events"))
-    chunks = local.groupBy("customer_id", "_chunk").agg(
-        F.min("_start").alias("_c_start"), F.max("_end").alias("_c_end"), F.max("_local").alias("_c_sessions"))
-    by_chunk = Window.partitionBy("customer_id").orderBy("_chunk")
-    chunks = chunks.withColumn("_merges", F.coalesce(
-        F.col("_c_start") - F.lag("_c_end").over(by_chunk) <= gap, F.lit(False)))
-    # A chunk "anchors" a session when its last local session starts inside it.
-    anchors = F.when((F.col("_c_sessions") > 1) | ~F.col("_merges"),
-                     F.struct(F.col("_chunk").alias("c"), F.col("_c_sessions").alias("s")))
-    chunks = chunks.withColumn("_anchor_before", F.last(anchors, ignorenulls=True).over(
-        by_chunk.rowsBetween(Window.unboundedPreceding, -1)))
-    keyed = local.join(chunks.select("customer_id", "_chunk", "_merges", "_anchor_before"),
-                       ["customer_id", "_chunk"], "inner")
-    continues = (F.col("_local") == 1) & F.col("_merges")
-    keyed = keyed.withColumn("_sid", F.when(continues, F.col("_anchor_before")).otherwise(
-        F.struct(F.col("_chunk").alias("c"), F.col("_local").alias("s"))))
-    sessions = keyed.groupBy("customer_id", "_sid").agg(
-        F.min("_start").alias("_start"), F.max("_end").alias("_end"), F.sum("_events").alias("events"))
-    types = (ev.select("customer_id", "_chunk", "_local", "_type").distinct()
-             .join(keyed.select("customer_id", "_chunk", "_local", "_sid"), ["customer_id", "_chunk", "_local"])
-             .select("customer_id", "_sid", "_type").distinct()
-             .groupBy("customer_id", "_sid").agg(F.count(F.lit(1)).alias("distinct_types")))
-    return (sessions.join(types, ["customer_id", "_sid"], "inner")
+    spans = (ev.where(F.col("customer_id").isNotNull() & F.col("_t").isNotNull())
+             .groupBy("customer_id", F.call_function("div", F.col("_t") - F.pmod("_t", F.lit(chunk)), F.lit(chunk)).alias("_chunk"), "_type")
+             .agg(F.min("_t").alias("_start"), F.max("_t").alias("_end"), F.count(F.lit(1)).alias("_events")))
+    spans = spans.repartition(1 + activity.count() // EVENTS_PER_TASK, "customer_id")
+    by_start = Window.partitionBy("customer_id").orderBy("_start", "_end", "_type")
+    before = F.max("_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    spans = spans.withColumn("_starts", F.coalesce(F.col("_start") - before > gap, F.lit(True)).cast("int"))
+    spans = spans.withColumn("_sid", F.sum("_starts").over(by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return (spans.groupBy("customer_id", "_sid", "_type")
+            .agg(F.min("_start").alias("_start"), F.max("_end").alias("_end"), F.sum("_events").alias("_events"))
+            .groupBy("customer_id", "_sid")
+            .agg(F.min("_start").alias("_start"), F.max("_end").alias("_end"), F.sum("_events").alias("events"),
+                 F.count(F.lit(1)).alias("distinct_types"))
             .select("customer_id",
                     F.timestamp_add("MICROSECOND", F.col("_start"), epoch).alias("session_start"),
                     F.timestamp_add("MICROSECOND", F.col("_end"), epoch).alias("session_end"),

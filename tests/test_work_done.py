@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from martflow.feeds import USER_ACTIVITY
-from martflow.plans import warehouse
+from martflow.plans import analytics, warehouse
 from martflow.plans.anomaly_runs import hit_spans, hits_per_run, run_index
 from martflow.plans.snapshots import accumulated_snapshots
 from martflow.plans.validation import history
@@ -76,3 +76,10 @@ def test_dedupe_remembers_ids_in_its_table(spark, tmp_path):
     assert arrive("b", ("A1", 6), ("A2", 3), ("A3", 7)) == [("A1", 4), ("A2", 3), ("A3", 7)]
     assert arrive("c", ("A2", 4), ("A2", 2)) == [("A1", 4), ("A2", 2), ("A3", 7)]
     assert not os.path.exists(f"{out}/checkpoint/state")
+
+
+def test_sessions_deal_out_events_twice_in_parts_of_bounded_size(spark, small_dir, monkeypatch):
+    acts = warehouse.Warehouse(spark, small_dir).table("user_activity")
+    monkeypatch.setattr(analytics, "EVENTS_PER_TASK", acts.count() // 20)
+    steps = plan(analytics.activity_sessions(acts))
+    assert steps.count("Exchange hashpartitioning") == 2 and ", 21), REPARTITION_BY_NUM" in steps
