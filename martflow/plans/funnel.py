@@ -25,8 +25,10 @@ def activity_funnel(activity: DataFrame, steps: tuple[str, ...] = STEPS, days: i
         raise ValueError("each activity type can be one step only")
     events = (activity.select("customer_id", normalized_type("activity_type").alias("type"), "activity_time")
               .where(F.col("type").isin(*steps) & F.col("customer_id").isNotNull() & F.col("activity_time").isNotNull())
-              .distinct().withColumn("own", F.floor(F.unix_date(F.to_date("activity_time")) / days))
-              .withColumn("period", F.explode(F.array("own", F.col("own") - 1))))
+              .withColumn("own", F.floor(F.unix_date(F.to_date("activity_time")) / days))
+              # A first step is only looked at in its own period; later steps may also end what began in the one before.
+              .withColumn("period", F.explode(F.when(F.col("type") == steps[0], F.array("own"))
+                                              .otherwise(F.array("own", F.col("own") - 1)))))
     # Latest first, so each frame holds the events from this one's time on, equal times included.
     later = (Window.partitionBy("customer_id", "period").orderBy(F.desc("activity_time"))
              .rangeBetween(Window.unboundedPreceding, Window.currentRow))

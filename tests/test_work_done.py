@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from martflow.feeds import USER_ACTIVITY
 from martflow.plans import analytics, warehouse
 from martflow.plans.anomaly_runs import hit_spans, hits_per_run, run_index
+from martflow.plans.funnel import activity_funnel
 from martflow.plans.snapshots import accumulated_snapshots
 from martflow.plans.validation import history
 from martflow.streaming import jobs
@@ -83,3 +84,9 @@ def test_sessions_deal_out_events_twice_in_parts_of_bounded_size(spark, small_di
     monkeypatch.setattr(analytics, "EVENTS_PER_TASK", acts.count() // 20)
     steps = plan(analytics.activity_sessions(acts))
     assert steps.count("Exchange hashpartitioning") == 2 and ", 21), REPARTITION_BY_NUM" in steps
+
+
+def test_funnel_deals_out_events_once(spark, small_dir):
+    acts = warehouse.Warehouse(spark, small_dir).table("user_activity")
+    steps = plan(activity_funnel(acts))
+    assert "Exchange" not in steps[steps.rindex("Generate explode("):]
