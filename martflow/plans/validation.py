@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from martflow.feeds import BY_NAME, FEEDS, LOAD_TS, SOURCE_FILE, Feed
 from martflow.functions.columns import run_end, run_start
+from martflow.operators.membership import marks_of, may_be_marked
 from martflow.operators.quality import first_failure, number_copies
 from martflow.session import materialize
 
@@ -132,8 +133,8 @@ def label(raw: DataFrame, feed: Feed, avails: dict[str, DataFrame]) -> DataFrame
     """Raw rows with their run and the message of the first failing rule.
 
     A foreign key is checked against the parent's availability (``key,
-    _avail``). The references that came before their parent are found first and stored;
-    they are few, so Spark can send them to the raw rows, which then stay where they are.
+    _avail``). The references that came before their parent are found first and stored. Only
+    rows that may hold one of them are joined with them, so all others stay where they are, however many references there are.
     NULL references are replaced by a per-row hash for that join, so they spread should it need a
     shuffle; the rule still tests the original column for NULL."""
     df = raw.select(*feed.columns, LOAD_TS, SOURCE_FILE).withColumn(RUN, run_start(LOAD_TS))
@@ -144,9 +145,17 @@ def label(raw: DataFrame, feed: Feed, avails: dict[str, DataFrame]) -> DataFrame
         checks.append((fk.column, marker, materialize(
             late_parents(df, fk.column, avails[fk.parent], BY_NAME[fk.parent].key, marker), "late-parents")))
         rules.append((fk.message, F.col(fk.column).isNull() | F.coalesce(F.col(marker) > F.col(RUN), F.lit(False))))
-    for column, marker, late in checks:
-        probe = F.coalesce(F.col(column), F.concat(F.lit("\u0000"), F.xxhash64(*feed.columns, LOAD_TS, SOURCE_FILE).cast("string")))
-        df = df.withColumn("_ref", probe).join(late, "_ref", "left").drop("_ref")
+    if checks:
+        columns, doubtful = df.columns, F.lit(False)
+        for column, marker, late in checks:
+            df = may_be_marked(df, column, materialize(marks_of(late, "_ref"), "marks"), f"{marker}_set")
+            doubtful = doubtful | F.col(f"{marker}_set")
+        settled = df.where(~doubtful).select(*columns, *[F.lit(None).cast("timestamp_ntz").alias(marker) for _, marker, _ in checks])
+        df = df.where(doubtful).select(*columns)
+        for column, marker, late in checks:
+            probe = F.coalesce(F.col(column), F.concat(F.lit("\u0000"), F.xxhash64(*feed.columns, LOAD_TS, SOURCE_FILE).cast("string")))
+            df = df.withColumn("_ref", probe).join(late, "_ref", "left").drop("_ref")
+        df = settled.unionByName(df)
     return df.withColumn(ERROR, first_failure(rules)).drop(*[marker for _, marker, _ in checks])
 
 

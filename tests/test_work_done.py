@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from martflow.feeds import USER_ACTIVITY
+from martflow.operators.membership import marks_of, may_be_marked
 from martflow.plans import analytics, warehouse
 from martflow.plans.anomaly_runs import hit_spans, hits_per_run, run_index
 from martflow.plans.funnel import activity_funnel
@@ -42,6 +43,26 @@ def test_rows_stay_where_they_are_while_their_parents_are_checked(spark, small_d
     assert all("Exchange hashpartitioning" not in plan(result.labelled) for result in feeds.values())
 
 
+def test_only_rows_with_doubtful_references_are_shuffled_for_many_late_parents(spark, small_dir):
+    feeds = warehouse.Warehouse(spark, small_dir).validated.feeds
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for name in ("orders", "order_items", "user_activity"):
+            steps = plan(feeds[name].labelled)
+            settled = steps[:steps.index("FileScan")]
+            assert "Union" in settled and "Exchange hashpartitioning" not in settled, name
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_marks_find_every_member(spark):
+    members = spark.range(0, 3000, 3).select(F.col("id").cast("string").alias("k"))
+    rows = spark.range(3000).select(F.col("id").cast("string").alias("ref")).unionByName(spark.sql("select string(null) ref"))
+    marked = may_be_marked(rows, "ref", marks_of(members, "k"), "found").where("found")
+    assert marked.where("ref % 3 = 0").count() == 1000 and marked.count() < 1010
+
+
 def test_snapshot_rows_are_not_shuffled(spark, small_dir):
     wh = warehouse.Warehouse(spark, small_dir)
     steps = plan(accumulated_snapshots(wh.validated, wh.dim_customer, wh.dim_product, keys=wh.sales_keys, act_keys=wh.activity_keys))
