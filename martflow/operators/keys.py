@@ -24,6 +24,17 @@ def key_bucket(key: str) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(BUCKETS))
 
 
+#: Rows of one bucket that a single task takes in its stride.
+CROWD = 200_000
+
+
+def crowded_buckets(rows: DataFrame, key: str) -> list[int]:
+    """The buckets with a key that holds a large share of ``rows``: more than a 64th of them each, so they are few."""
+    found = rows.where(F.col(key).isNotNull()).groupBy(key_bucket(key).alias("_bucket")).count().collect()
+    least = max(CROWD, sum(n for _, n in found) / 64)
+    return sorted(bucket for bucket, n in found if n > least)
+
+
 def assign_surrogate_keys(new_rows: DataFrame, key: str, order_by: Sequence[str], sk: str,
                           existing: DataFrame | None = None) -> DataFrame:
     """Add column ``sk`` to ``new_rows``, continuing after the keys in ``existing``.

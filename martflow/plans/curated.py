@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from martflow.feeds import CUSTOMERS, LOAD_TS, PRODUCTS
 from martflow.functions.columns import money_ratio, run_date
 from martflow.operators.asof import intervals, version_at
-from martflow.operators.keys import assign_surrogate_keys
+from martflow.operators.keys import assign_surrogate_keys, crowded_buckets
 from martflow.plans.validation import RUN, ValidationResult
 
 HISTORY_COLUMNS = ("effective_start_date", "effective_end_date", "is_current")
@@ -120,19 +120,33 @@ def _inserted(v: ValidationResult, feed: str) -> DataFrame:
     return v.history(feed).where(F.col("_new")).drop("_new", "_last")
 
 
+def _inserted_now(v: ValidationResult, feed: str, key: str, updated: str) -> DataFrame:
+    """As :func:`_inserted`, but with the column ``updated`` as of the last run.
+
+    Most keys came in one run only, and their rows are taken as they are."""
+    rows = v.history(feed)
+    latest = rows.where(F.col("_last") & ~F.col("_new")).select(key, updated)
+    again = rows.where(F.col("_new") & ~F.col("_last")).drop(updated).join(latest, key, "inner")
+    return rows.where(F.col("_new") & F.col("_last")).unionByName(again).drop("_new", "_last")
+
+
 def sales_keys(v: ValidationResult, dim_c: DataFrame, dim_p: DataFrame) -> DataFrame:
     """Keys fixed when an order item first enters the sales fact, with the inserting run.
 
     The customer and product versions are those current after the run that
-    first validated the item."""
+    first validated the item. Quantity and amount are those after the last run of ``v``."""
     orders = v.table("orders").select("order_id", "customer_id", "order_date")
-    new = (_inserted(v, "order_items").select("order_item_id", "order_id", "product_id", RUN)
-           .join(orders, "order_id", "inner"))
-    new = version_at(new, "customer_id", RUN, dim_c, "customer_id", ["customer_sk"])
-    new = version_at(new, "product_id", RUN, dim_p, "product_id", ["product_sk"])
+    prices = v.table("products").select("product_id", F.col("price").alias("_price"))
+    new = _inserted_now(v, "order_items", "order_item_id", "quantity").select(
+        "order_item_id", "order_id", "product_id", "quantity", RUN)
+    new = version_at(new, "product_id", RUN, dim_p.join(prices, "product_id", "inner"), "product_id", ["product_sk", "_price"],
+                     crowded=crowded_buckets(v.history("order_items"), "product_id"))
+    new = version_at(new.join(orders, "order_id", "inner"), "customer_id", RUN, dim_c, "customer_id", ["customer_sk"],
+                     crowded=crowded_buckets(orders, "customer_id"))
     return new.where(F.col("customer_sk").isNotNull() & F.col("product_sk").isNotNull()).select(
         "order_item_id", "order_id", "customer_sk", "product_sk", "product_id",
-        F.col("order_date").alias("date_id"), "order_date", RUN)
+        F.col("order_date").alias("date_id"), "order_date", RUN, "quantity",
+        (F.col("quantity") * F.col("_price")).cast("decimal(12,2)").alias("total_amount"))
 
 
 def fact_sales(v: ValidationResult, dim_c: DataFrame, dim_p: DataFrame, keys: DataFrame | None = None) -> DataFrame:
@@ -141,9 +155,11 @@ def fact_sales(v: ValidationResult, dim_c: DataFrame, dim_p: DataFrame, keys: Da
     Items take the customer and product versions current after the run
     that first validated them; stored ``keys`` are taken as they are. Quantity and amount always come from the latest validated item
     and price."""
+    if keys is None:
+        return sales_keys(v, dim_c, dim_p).select(*FACT_SALES_COLUMNS)
     items = v.table("order_items").select("order_item_id", "quantity", "product_id")
     prices = v.table("products").select("product_id", "price")
-    keys = (sales_keys(v, dim_c, dim_p) if keys is None else keys).select(*FACT_SALES_COLUMNS[:6])
+    keys = keys.select(*FACT_SALES_COLUMNS[:6])
     priced = (items.join(prices, "product_id", "inner")
               .select("order_item_id", "quantity",
                       (F.col("quantity") * F.col("price")).cast("decimal(12,2)").alias("total_amount")))
@@ -151,17 +167,20 @@ def fact_sales(v: ValidationResult, dim_c: DataFrame, dim_p: DataFrame, keys: Da
 
 
 def activity_keys(v: ValidationResult, dim_c: DataFrame) -> DataFrame:
-    """Customer version and inserting run of every validated activity."""
-    new = _inserted(v, "user_activity").select("activity_id", "customer_id", "activity_time", RUN)
-    new = version_at(new, "customer_id", RUN, dim_c, "customer_id", ["customer_sk"])
-    return new.where(F.col("customer_sk").isNotNull()).select("activity_id", "customer_sk", "activity_time", RUN)
+    """Customer version and inserting run of every validated activity, with its type after the last run of ``v``."""
+    new = _inserted_now(v, "user_activity", "activity_id", "activity_type").select(
+        "activity_id", "customer_id", "activity_type", "activity_time", RUN)
+    new = version_at(new, "customer_id", RUN, dim_c, "customer_id", ["customer_sk"],
+                     crowded=crowded_buckets(v.history("user_activity"), "customer_id"))
+    return new.where(F.col("customer_sk").isNotNull()).select(*FACT_ACTIVITY_COLUMNS, RUN)
 
 
 def fact_customer_activity(v: ValidationResult, dim_c: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Activity linked to the customer version current when it was first loaded."""
+    if keys is None:
+        return activity_keys(v, dim_c).select(*FACT_ACTIVITY_COLUMNS)
     acts = v.table("user_activity").select("activity_id", "activity_type", "activity_time")
-    keys = (activity_keys(v, dim_c) if keys is None else keys).select("activity_id", "customer_sk")
-    return keys.join(acts, "activity_id", "inner").select(*FACT_ACTIVITY_COLUMNS)
+    return keys.select("activity_id", "customer_sk").join(acts, "activity_id", "inner").select(*FACT_ACTIVITY_COLUMNS)
 
 
 def churn_flag(last_activity_date: Column, last_order_date: Column, signup_date: Column,

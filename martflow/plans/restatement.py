@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.operators.asof import intervals, version_at
+from martflow.operators.keys import crowded_buckets
 from martflow.plans.curated import price_intervals
 from martflow.plans.validation import RUN, ValidationResult
 
@@ -35,8 +36,9 @@ def revenue_restatement(v: ValidationResult, keys: DataFrame, sales: DataFrame)
               .join(F.broadcast(reports), "month"))
     known = placed.where(F.col(RUN) <= F.col("_report"))
     quantities = intervals(v.history("order_items").select("order_item_id", RUN, "quantity"), "order_item_id", RUN)
-    known = version_at(known.drop(RUN), "order_item_id", "_report", quantities, "order_item_id", ["quantity"])
-    known = version_at(known, "product_id", "_report", price_intervals(v.history("products")), "product_id", ["price"])
+    known = version_at(known.drop(RUN), "order_item_id", "_report", quantities, "order_item_id", ["quantity"], crowded=())
+    known = version_at(known, "product_id", "_report", price_intervals(v.history("products")), "product_id", ["price"],
+                       crowded=crowded_buckets(keys, "product_id"))
     reported = known.groupBy("month").agg(
         F.sum((F.col("quantity") * F.col("price")).cast("decimal(12,2)")).alias("_reported"))
     late = F.when(F.col(RUN) > F.col("_report"), F.col("total_amount"))

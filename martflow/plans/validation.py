@@ -14,8 +14,8 @@ and returns exactly the tables that run-by-run processing would leave behind:
   ``(key, _avail)`` = its first run with a passing row, and the check is a
   left join with the references that came too early plus a comparison of run starts;
 * the winner of a run for a key is the maximum of a struct (load time, source
-  file, business columns); rows are dealt out by key and run, so a key that
-  holds a third of the rows is spread over its runs;
+  file, business columns); rows are dealt out once, by key, but those of a key that
+  holds a large share of them are spread over its runs first and leave one row each;
 * the validated row after a run takes the columns a merge never updates from
   the key's first winner (or from the table already validated before the
   batch) and the updated columns from the run's winner.
@@ -26,6 +26,7 @@ validated by earlier batches and ``raw`` the rows that arrived since.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
@@ -34,6 +35,7 @@ from pyspark.sql import functions as F
 
 from martflow.feeds import BY_NAME, FEEDS, LOAD_TS, SOURCE_FILE, Feed
 from martflow.functions.columns import run_end, run_start
+from martflow.operators.keys import crowded_buckets, key_bucket
 from martflow.operators.membership import marks_of, may_be_marked
 from martflow.operators.quality import first_failure, number_copies
 from martflow.session import materialize
@@ -163,18 +165,25 @@ def _standardize(feed: Feed, column: str, value: Column) -> Column:
     return F.upper(value) if column in feed.upper_columns else value
 
 
-def history(labelled: DataFrame, feed: Feed, state: DataFrame | None = None) -> DataFrame:
+def history(labelled: DataFrame, feed: Feed, state: DataFrame | None = None, crowded: Sequence[int] = ()) -> DataFrame:
     """The validated row of each key after every run in which the key had a passing row.
 
     Columns: the validated columns, RUN, ``_new`` (the key was inserted in this
-    run) and ``_last`` (this is the key's last run of the batch)."""
+    run) and ``_last`` (this is the key's last run of the batch). ``crowded`` names the key buckets with a hot key."""
     key = feed.key
     fields = [LOAD_TS, SOURCE_FILE, *feed.payload]
-    # Dealt out by key and run before they are aggregated: a maximum of structs is found by sorting, and
-    # a shuffled part is small enough to sort in memory, while a part of the raw files may not be.
-    winners = (labelled.where(F.col(ERROR).isNull()).select(key, RUN, *fields).repartition(key, RUN)
-               .groupBy(key, RUN).agg(F.max(F.struct(*fields)).alias("_w"))
-               .select(key, RUN, *[F.col(f"_w.{c}").alias(c) for c in feed.validated_columns[1:]]))
+
+    def winners_of(rows: DataFrame, *dealt_by: str) -> DataFrame:
+        # Dealt out before they are aggregated: a maximum of structs is found by sorting, and a
+        # shuffled part is small enough to sort in memory, while a part of the raw files may not be.
+        return (rows.repartition(*dealt_by).groupBy(key, RUN).agg(F.max(F.struct(*fields)).alias("_w"))
+                .select(key, RUN, *[F.col(f"_w.{c}").alias(c) for c in fields]))
+
+    passing = labelled.where(F.col(ERROR).isNull()).select(key, RUN, *fields)
+    if crowded:
+        hot = key_bucket(key).isin(list(crowded))
+        passing = passing.where(~hot).unionByName(winners_of(passing.where(hot), key, RUN))
+    winners = winners_of(passing, key).drop(SOURCE_FILE)
     by_run = Window.partitionBy(key).orderBy(RUN)
     kept = [c for c in feed.validated_columns[1:] if c not in feed.update_columns]
     h = winners.select("*", *[F.first(c).over(by_run).alias(f"_first_{c}") for c in kept],
@@ -201,7 +210,7 @@ def history(labelled: DataFrame, feed: Feed, state: DataFrame | None = None) ->
 def validate_feed(raw: DataFrame, feed: Feed, avails: dict[str, DataFrame],
                   state: DataFrame | None = None) -> FeedResult:
     labelled = label(raw, feed, avails)
-    hist = materialize(history(labelled, feed, state))
+    hist = materialize(history(labelled, feed, state, crowded_buckets(raw, feed.key)))
     latest = hist.where(F.col("_last")).select(*feed.validated_columns)
     if state is None:
         table = latest

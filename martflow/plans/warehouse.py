@@ -98,23 +98,21 @@ class Warehouse:
 
     @cached_property
     def sales_keys(self) -> DataFrame:
-        """Keys and inserting run of every sale, shared by the sales fact and the snapshot."""
+        """Every sale with its keys and inserting run, shared by the sales fact and the snapshot."""
         return materialize(curated.sales_keys(self.validated_for("order_items"), self.dim_customer, self.dim_product))
 
     @cached_property
     def activity_keys(self) -> DataFrame:
-        """Customer version and inserting run of every activity, shared like the sales keys."""
+        """Every activity with its customer version and inserting run, shared like the sales keys."""
         return materialize(curated.activity_keys(self.validated_for("user_activity"), self.dim_customer))
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return materialize(curated.fact_sales(self.validated_for("order_items"), self.dim_customer, self.dim_product,
-                                              keys=self.sales_keys))
+        return self.sales_keys.select(*curated.FACT_SALES_COLUMNS)
 
     @cached_property
     def fact_customer_activity(self) -> DataFrame:
-        return materialize(curated.fact_customer_activity(self.validated_for("user_activity"), self.dim_customer,
-                                                          keys=self.activity_keys))
+        return self.activity_keys.select(*curated.FACT_ACTIVITY_COLUMNS)
 
     @cached_property
     def dim_product_type1(self) -> DataFrame:

@@ -7,6 +7,8 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from martflow.feeds import USER_ACTIVITY
+from martflow.operators import keys
+from martflow.operators.keys import crowded_buckets
 from martflow.operators.membership import marks_of, may_be_marked
 from martflow.plans import analytics, warehouse
 from martflow.plans.anomaly_runs import hit_spans, hits_per_run, run_index
@@ -27,6 +29,24 @@ def test_passing_rows_are_not_sorted_before_they_are_dealt_out(spark, small_dir)
     assert "Exchange" in steps and "Sort" not in steps[steps.rindex("Exchange hashpartitioning"):]
 
 
+def test_rows_are_dealt_out_once_for_their_history(spark, small_dir):
+    labelled = warehouse.Warehouse(spark, small_dir).validated_for("user_activity").feeds["user_activity"].labelled
+    assert plan(history(labelled, USER_ACTIVITY)).count("Exchange hashpartitioning") == 1
+
+
+def test_hot_keys_stay_spread_and_give_the_same_facts(spark, small_dir, monkeypatch):
+    def facts():
+        wh = warehouse.Warehouse(spark, small_dir)
+        return [sorted(map(tuple, df.collect()), key=str) for df in (wh.sales_keys, wh.activity_keys, wh.table("user_activity"))]
+
+    plain = facts()
+    acts = warehouse.Warehouse(spark, small_dir).table("user_activity")
+    assert not crowded_buckets(acts, "customer_id")
+    monkeypatch.setattr(keys, "CROWD", 0)
+    assert 0 < len(crowded_buckets(acts, "customer_id")) < 64
+    assert facts() == plain and all(plain)
+
+
 def test_only_needed_feeds_are_validated(spark, small_dir, monkeypatch):
     validated = []
     validate = warehouse.validate_batch
