@@ -10,7 +10,7 @@ from martflow.feeds import USER_ACTIVITY
 from martflow.operators import keys
 from martflow.operators.keys import crowded_buckets
 from martflow.operators.membership import marks_of, may_be_marked
-from martflow.plans import analytics, warehouse
+from martflow.plans import analytics, anomaly_runs, warehouse
 from martflow.plans.anomaly_runs import hit_spans, hits_per_run, run_index
 from martflow.plans.funnel import activity_funnel
 from martflow.plans.snapshots import accumulated_snapshots
@@ -105,6 +105,20 @@ def test_hits_of_consecutive_runs_stay_together_until_the_last_step(spark, small
     assert spans.agg(F.sum(F.col("_hi") - F.col("_lo"))).first()[0] == hits.count() > 5 * spans.count()
 
 
+def test_outliers_of_consecutive_runs_are_found_together(spark, small_dir, monkeypatch):
+    v = warehouse.Warehouse(spark, small_dir).validated
+    runs = run_index(v.runs())
+
+    def outliers():
+        spans = hit_spans(v, runs).where("rule_name IN ('ORDER_OUTLIER', 'HIGH_SPENDER')").collect()
+        return len(spans), sorted((r.rule_name, r.business_key, r.anomaly_desc, i) for r in spans for i in range(r._lo, r._hi))
+
+    together = outliers()
+    monkeypatch.setattr(anomaly_runs, "RUNS_TOGETHER", 1)
+    singly = outliers()
+    assert together[1] == singly[1] and singly[0] == len(singly[1]) > 4 * together[0] > 0
+
+
 def test_dedupe_remembers_ids_in_its_table(spark, tmp_path):
     def arrive(name, *rows):
         rows = [(i, "C1", "login", datetime(2024, 1, 1), datetime(2024, 1, day), "f") for i, day in rows]
